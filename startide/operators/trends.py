@@ -242,3 +242,21 @@ def window_hours(as_of, hours_back: int = 24):
     """``[H - hours_back h, H)`` with ``H`` the start of ``as_of``'s hour."""
     h = floor_hour(as_of)
     return h - timedelta(hours=hours_back), h
+
+
+def positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``position`` in a total order without moving every row to one task.
+
+    Rows are range-partitioned on the order, numbered inside each partition, and shifted
+    by the sizes of the partitions before them; only one count per partition travels to
+    the offsets, so a board with no limit ranks at any size.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sizes = local.groupBy("_pid").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn("position", (F.col("_local") + F.col("_off")).cast("int"))
+            .drop("_pid", "_local", "_off"))

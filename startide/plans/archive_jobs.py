@@ -1 +1,67 @@
 """Jobs over the archive download log and landed bodies."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from startide.operators import ingest
+from startide.session import ensure_utc, fresh_dir
+from startide.sources.tables import read_table
+
+
+def _parsed_usable(spark: SparkSession, tables: str) -> DataFrame:
+    ensure_utc(spark)
+    fetches = read_table(spark, tables, "archive_fetches")
+    lines = read_table(spark, tables, "archive_lines")
+    return ingest.parse_lines(ingest.usable_lines(fetches, lines))
+
+
+def archive_fetch(spark, tables):
+    """Outcome of each archive's downloads and the attempt that supplies its body."""
+    ensure_utc(spark)
+    return ingest.archive_outcomes(read_table(spark, tables, "archive_fetches"))
+
+
+def archive_scan(spark, tables):
+    """Usable archive lines parsed into events (JSON objects only)."""
+    return (_parsed_usable(spark, tables).where("is_object")
+            .select("archive", "line_no", "hour", "type", "repo_name"))
+
+
+def star_events(spark, tables):
+    """Star events of usable bodies."""
+    return ingest.star_events(_parsed_usable(spark, tables)).select("archive", "line_no", "hour", "repo_name")
+
+
+def hourly_counts(spark, tables):
+    """Star counts per archive hour and repository."""
+    return ingest.hourly_counts(_parsed_usable(spark, tables))
+
+
+def archive_quality(spark, tables):
+    """Line accounting per usable body."""
+    ensure_utc(spark)
+    return ingest.archive_quality(read_table(spark, tables, "archive_fetches"),
+                                  read_table(spark, tables, "archive_lines"))
+
+
+def quarantine_lines(spark, tables, out=None):
+    """Lines that cannot be counted, written unchanged to their own table and read back."""
+    target = out or fresh_dir(spark, "quarantine")
+    ingest.quarantine_lines(_parsed_usable(spark, tables)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def duplicate_events(spark, tables):
+    """Event ids repeated across usable lines."""
+    return ingest.duplicate_events(_parsed_usable(spark, tables))
+
+
+def distinct_stargazers(spark, tables):
+    """Stars and exact distinct stargazers per repository and day."""
+    return ingest.distinct_stargazers(_parsed_usable(spark, tables))
+
+
+def approx_distinct_stargazers(spark, tables):
+    """Stars and sketched distinct stargazers per repository and day."""
+    return ingest.approx_distinct_stargazers(_parsed_usable(spark, tables))

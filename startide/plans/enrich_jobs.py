@@ -1 +1,71 @@
-"""Jobs over the archive download log and landed bodies."""
+"""Jobs that add lookup metadata and model summaries to ranked repositories."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from startide.operators import enrich, trending
+from startide.plans.defaults import AS_OF, HOURS_BACK, SUMMARY_TOP_N, TRENDING_N
+from startide.session import ensure_utc
+from startide.sources.tables import read_table
+
+
+def _t(spark: SparkSession, tables: str, name: str):
+    ensure_utc(spark)
+    return read_table(spark, tables, name)
+
+
+def _trending(spark, tables, as_of):
+    return trending.trending_window(_t(spark, tables, "hour_store"), _t(spark, tables, "archive_fetches"),
+                                    _t(spark, tables, "archive_lines"), as_of, HOURS_BACK, TRENDING_N)
+
+
+def lookup_metadata(spark, tables, as_of=AS_OF):
+    """Latest metadata of every stored name."""
+    return enrich.metadata(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"), as_of)
+
+
+def split_repo_name(spark, tables):
+    """Owner and name of every stored name."""
+    return enrich.split_repo_name(_t(spark, tables, "hour_store"))
+
+
+def enrich_repos(spark, tables, as_of=AS_OF):
+    """The trending list with creation time and current stars."""
+    ranked = _trending(spark, tables, as_of).select("repo_name", "star_count")
+    return enrich.enrich_repos(ranked, _t(spark, tables, "repo_lookups"), as_of)
+
+
+def ghost_candidates(spark, tables, as_of=AS_OF, lookback_days=7, min_stars=30):
+    """Popular names without a creation time on record."""
+    return enrich.ghost_candidates(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"),
+                                   as_of, lookback_days, min_stars)
+
+
+def ghost_candidates_strict(spark, tables, as_of=AS_OF, lookback_days=7, min_stars=30):
+    """Popular names whose latest lookup found no such repository."""
+    return enrich.ghost_candidates(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"),
+                                   as_of, lookback_days, min_stars, strict=True)
+
+
+def vanished_repos(spark, tables, as_of=AS_OF, lookback_days=7):
+    """Names found once and gone now, with their recent stars."""
+    return enrich.vanished_repos(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"),
+                                 as_of, lookback_days)
+
+
+def summary_candidates(spark, tables, as_of=AS_OF, top_n=SUMMARY_TOP_N):
+    """Trending rows that get a model summary."""
+    return enrich.summary_candidates(_trending(spark, tables, as_of), _t(spark, tables, "repo_lookups"),
+                                     as_of, top_n)
+
+
+def summary_prompts(spark, tables, as_of=AS_OF, template=enrich.PROMPT_TEMPLATE):
+    """One prompt per summary candidate."""
+    return enrich.summary_prompts(summary_candidates(spark, tables, as_of), template)
+
+
+def summarize_repos(spark, tables, as_of=AS_OF):
+    """The first successful summary along the model chain, per candidate."""
+    return enrich.summarize_from_replies(summary_candidates(spark, tables, as_of),
+                                         _t(spark, tables, "model_chain"), _t(spark, tables, "model_replies"))

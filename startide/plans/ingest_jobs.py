@@ -1 +1,134 @@
-"""Jobs over the archive download log and landed bodies."""
+"""The hourly ingest and the trending window, with the store on shared storage.
+
+The store jobs copy ``hour_store`` into a fresh store folder under the session's work
+folder, run the ingest there and return the store as read back, so the writes (new
+hour partitions, expiry) are exercised exactly as a scheduled run performs them.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from startide.functions.time import floor_hour
+from startide.operators import ingest, trending
+from startide.operators.trends import expired_hours
+from startide.plans.defaults import ARCHIVE_START, AS_OF, HOURS_BACK, KEEP_DAYS, TRENDING_N
+from startide.session import ensure_utc, fresh_dir
+from startide.sources import store
+from startide.sources.tables import read_table
+
+
+def _inputs(spark: SparkSession, tables: str):
+    ensure_utc(spark)
+    return (read_table(spark, tables, "hour_store"), read_table(spark, tables, "archive_fetches"),
+            read_table(spark, tables, "archive_lines"))
+
+
+def missing_hours(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK):
+    """The last day's hours: stored, or still to fetch."""
+    ensure_utc(spark)
+    return trending.missing_hours(read_table(spark, tables, "hour_store"), as_of, hours_back)
+
+
+def merge_hourly(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK):
+    """Hourly counts of the trending window from the store or the archives."""
+    return trending.merge_hourly(*_inputs(spark, tables), as_of, hours_back)
+
+
+def trending_window(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK, n=TRENDING_N):
+    """Top repositories of the last complete day of hours."""
+    return trending.trending_window(*_inputs(spark, tables), as_of, hours_back, n)
+
+
+def fetch_gap_report(spark, tables, as_of=AS_OF, since=ARCHIVE_START):
+    """Hour-by-hour ingest state across the archive period."""
+    ensure_utc(spark)
+    return trending.fetch_gap_report(read_table(spark, tables, "hour_store"),
+                                     read_table(spark, tables, "archive_fetches"), as_of, since)
+
+
+def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines: DataFrame, as_of,
+               hours_back: int = HOURS_BACK, keep_days: int = KEEP_DAYS) -> dict:
+    """One hourly run against a store folder: write new final hours, then expire old ones.
+
+    The list of stored hours is materialised before anything is written, so the write
+    never reads the partitions it replaces. Returns what the run did.
+    """
+    current = store.read_store(spark, store_path)
+    lo, hi = trending.window_hours(as_of, hours_back)
+    have = [r.hour for r in trending.stored_hours(current, lo, hi).collect()]
+    have_df = spark.createDataFrame([(h,) for h in have], "hour timestamp")
+    fresh = (trending.fresh_counts(fetches, lines, lo, hi).where(ingest.is_final(as_of))
+             .join(F.broadcast(have_df), "hour", "left_anti"))
+    fresh = fresh.checkpoint(eager=True)
+    written = [r.hour for r in fresh.select("hour").distinct().collect()]
+    if written:
+        store.write_hours(fresh, store_path)
+    old = [r.hour for r in expired_hours(store.read_store(spark, store_path), as_of, keep_days)
+           .select("hour").collect()]
+    removed = store.drop_hours(spark, store_path, old)
+    return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed}
+
+
+def _seeded_store(spark: SparkSession, tables: str) -> str:
+    path = fresh_dir(spark, "hour-store")
+    store.write_hours(read_table(spark, tables, "hour_store"), path)
+    return path
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    return store.read_store(spark, path).select("hour", "repo_name", "count")
+
+
+def hourly_write(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK):
+    """New final hours of the window, not stored yet: what the next run writes."""
+    return trending.rows_to_store(*_inputs(spark, tables), as_of, hours_back)
+
+
+def ingest_increment(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK, keep_days=KEEP_DAYS):
+    """The store after one hourly run (run twice: the second changes nothing)."""
+    _, fetches, lines = _inputs(spark, tables)
+    path = _seeded_store(spark, tables)
+    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
+    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
+    return _read_back(spark, path)
+
+
+def ingest_backfill(spark, tables, as_of=AS_OF, since=ARCHIVE_START, keep_days=KEEP_DAYS):
+    """The store after a cold backfill of every archive hour since ``since``."""
+    _, fetches, lines = _inputs(spark, tables)
+    hours_back = int((floor_hour(as_of) - floor_hour(since)) / timedelta(hours=1))
+    path = _seeded_store(spark, tables)
+    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
+    return _read_back(spark, path)
+
+
+def ingest_replay(spark, tables, first_run="2025-03-08 00:30:00", last_run=AS_OF,
+                  hours_back=HOURS_BACK, keep_days=KEEP_DAYS):
+    """The store after every hourly run of a period, computed in one job."""
+    return trending.replay_ingest(*_inputs(spark, tables), first_run, last_run, hours_back, keep_days)
+
+
+def trending_history(spark, tables, first_run="2025-03-09 00:30:00", last_run=AS_OF,
+                     hours_back=HOURS_BACK, n=100, out=None):
+    """The hourly leaderboard of every run, written partitioned by run day and read back."""
+    hist = trending.trending_history(*_inputs(spark, tables), first_run, last_run, hours_back, n)
+    target = out or fresh_dir(spark, "trending-history")
+    (hist.withColumn("run_day", F.to_date("run_at")).repartition("run_day")
+     .write.mode("overwrite").partitionBy("run_day").parquet(target))
+    return spark.read.parquet(target).select("run_at", "rank", "repo_name", "stars")
+
+
+def hourly_retention(spark, tables, as_of=AS_OF, keep_days=KEEP_DAYS):
+    """Expired hours of the store with their row counts, removed from a store copy.
+
+    The list is checkpointed before the partitions are removed, so it still reads back
+    after the removal.
+    """
+    path = _seeded_store(spark, tables)
+    old = expired_hours(store.read_store(spark, path), as_of, keep_days).checkpoint(eager=True)
+    store.drop_hours(spark, path, [r.hour for r in old.select("hour").collect()])
+    return old

@@ -111,8 +111,3 @@ def owner_totals(spark, tables, since="2025-03-03", until="2025-03-10"):
 def case_variant_names(spark, tables):
     """Names stored under more than one capitalisation."""
     return trends.case_variant_names(_hourly(spark, tables))
-
-
-def hourly_retention(spark, tables, as_of=AS_OF, keep_days=365):
-    """Hours of the store past the retention period."""
-    return trends.expired_hours(_hourly(spark, tables), as_of, keep_days)
