@@ -111,3 +111,10 @@ def owner_totals(spark, tables, since="2025-03-03", until="2025-03-10"):
 def case_variant_names(spark, tables):
     """Names stored under more than one capitalisation."""
     return trends.case_variant_names(_hourly(spark, tables))
+
+
+def feed_hourly_counts(spark, tables):
+    """Batch hourly counts of the whole live feed, with no lateness."""
+    from startide.streaming.feed import feed_hourly_counts as counts
+    ensure_utc(spark)
+    return counts(read_table(spark, tables, "star_feed"))
