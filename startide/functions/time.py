@@ -62,3 +62,15 @@ def bucket(column: str | Column, freq: str) -> Column:
 
 def hours_between(start: datetime, stop: datetime) -> int:
     return int((to_utc(stop) - to_utc(start)) / timedelta(hours=1))
+
+
+def collect_times(df: DataFrame, column: str) -> list[datetime]:
+    """Collect a (small) timestamp column as UTC-aware datetimes, whatever the host's zone."""
+    return [datetime.fromtimestamp(r[0] / 1_000_000, tz=UTC) if r[0] is not None else None
+            for r in df.select(F.unix_micros(F.col(column))).collect()]
+
+
+def max_time(df: DataFrame, column: str):
+    """The largest value of a timestamp column as a UTC datetime, or None."""
+    got = collect_times(df.agg(F.max(column).alias("_m")), "_m")
+    return got[0] if got else None

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startide.functions.time import floor_hour
+from startide.functions.time import collect_times, floor_hour
 from startide.operators import ingest, trending
 from startide.operators.trends import expired_hours
 from startide.plans.defaults import ARCHIVE_START, AS_OF, HOURS_BACK, KEEP_DAYS, TRENDING_N
@@ -59,16 +59,15 @@ def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines:
     """
     current = store.read_store(spark, store_path)
     lo, hi = trending.window_hours(as_of, hours_back)
-    have = [r.hour for r in trending.stored_hours(current, lo, hi).collect()]
+    have = collect_times(trending.stored_hours(current, lo, hi), "hour")
     have_df = spark.createDataFrame([(h,) for h in have], "hour timestamp")
     fresh = (trending.fresh_counts(fetches, lines, lo, hi).where(ingest.is_final(as_of))
              .join(F.broadcast(have_df), "hour", "left_anti"))
     fresh = fresh.checkpoint(eager=True)
-    written = [r.hour for r in fresh.select("hour").distinct().collect()]
+    written = collect_times(fresh.select("hour").distinct(), "hour")
     if written:
         store.write_hours(fresh, store_path)
-    old = [r.hour for r in expired_hours(store.read_store(spark, store_path), as_of, keep_days)
-           .select("hour").collect()]
+    old = collect_times(expired_hours(store.read_store(spark, store_path), as_of, keep_days), "hour")
     removed = store.drop_hours(spark, store_path, old)
     return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed}
 
@@ -130,5 +129,5 @@ def hourly_retention(spark, tables, as_of=AS_OF, keep_days=KEEP_DAYS):
     """
     path = _seeded_store(spark, tables)
     old = expired_hours(store.read_store(spark, path), as_of, keep_days).checkpoint(eager=True)
-    store.drop_hours(spark, path, [r.hour for r in old.select("hour").collect()])
+    store.drop_hours(spark, path, collect_times(old, "hour"))
     return old

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startide.functions.time import in_range
+from startide.functions.time import in_range, max_time
 from startide.operators.trends import ranked_top, window_hours
 from startide.schemas import STAR_FEED
 from startide.streaming import state
@@ -84,8 +84,7 @@ class FeedCounts:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = self.spark
-        clock = state.read_version(spark, self.table("clock"), epoch, CLOCK).collect()
-        prior_max = clock[0].max_ts if clock else None
+        prior_max = max_time(state.read_version(spark, self.table("clock"), epoch, CLOCK), "max_ts")
         batch = batch.select(*STAR_FEED.fieldNames()).checkpoint(eager=True)
         marks = delivery_watermarks(batch, prior_max, self.lateness)
         tagged = (named(batch).join(F.broadcast(marks), "arrived_at")
@@ -94,7 +93,7 @@ class FeedCounts:
                               & ((F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= F.col("watermark"))))
         late = tagged.where("late").select(*LATE.fieldNames())
         kept = tagged.where(~F.col("late"))
-        batch_max = batch.agg(F.max("ts").alias("m")).collect()[0].m
+        batch_max = max_time(batch, "ts")
         new_max = max([x for x in (prior_max, batch_max) if x is not None], default=None)
         cut = F.lit(new_max) - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS") \
             if new_max is not None else None
