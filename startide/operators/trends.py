@@ -234,6 +234,8 @@ def case_variant_names(hourly: DataFrame) -> DataFrame:
 def expired_hours(hourly: DataFrame, as_of, keep_days: int = 365) -> DataFrame:
     """Stored hours older than ``keep_days`` (strict), with their row counts."""
     cutoff = to_utc(as_of) - timedelta(days=keep_days)
+    if "day" in hourly.columns:
+        hourly = hourly.where(F.col("day") <= F.lit(cutoff.date()))
     return (hourly.where(F.col("hour") < F.lit(cutoff))
             .groupBy("hour").agg(F.count("*").alias("row_count")))
 

@@ -67,14 +67,15 @@ def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines:
     written = collect_times(fresh.select("hour").distinct(), "hour")
     if written:
         store.write_hours(fresh, store_path)
-    old = collect_times(expired_hours(store.read_store(spark, store_path), as_of, keep_days), "hour")
+    # New hours are never old enough to expire, so the listing taken before the write serves.
+    old = collect_times(expired_hours(current, as_of, keep_days), "hour")
     removed = store.drop_hours(spark, store_path, old)
     return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed}
 
 
 def _seeded_store(spark: SparkSession, tables: str) -> str:
     path = fresh_dir(spark, "hour-store")
-    store.write_hours(read_table(spark, tables, "hour_store"), path)
+    store.seed_store(read_table(spark, tables, "hour_store"), path)
     return path
 
 

@@ -82,7 +82,7 @@ def trending_report(spark, tables, as_of=AS_OF, out=None):
     """Run the hourly ingest, then publish the trending report as a dated snapshot."""
     fetches, lines = _t(spark, tables, "archive_fetches"), _t(spark, tables, "archive_lines")
     path = fresh_dir(spark, "hour-store")
-    store.write_hours(_t(spark, tables, "hour_store"), path)
+    store.seed_store(_t(spark, tables, "hour_store"), path)
     ingest_jobs.ingest_run(spark, path, fetches, lines, as_of)
     hourly = store.read_store(spark, path).select("hour", "repo_name", "count")
     rows = trending_rows(hourly, fetches, lines, _t(spark, tables, "repo_lookups"),

@@ -31,14 +31,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored hours as ``hour, repo_name, count, day, hr``; empty when nothing is stored."""
+    """The stored hours as ``hour, repo_name, count, day, hr``; empty when nothing is stored.
+
+    The store is read from its root with the declared schema, so partition values come
+    from the ``day=/hr=`` folder names; only ``*.parquet`` files are read.
+    """
     if not _exists(spark, path):
         return spark.createDataFrame([], HOURLY_PARTITIONED)
-    fs, p = _fs(spark, path)
-    if not fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/day=*/hr=*/*.parquet")):
-        return spark.createDataFrame([], HOURLY_PARTITIONED)
     return (spark.read.schema(HOURLY_PARTITIONED).option("basePath", path)
-            .parquet(f"{path}/day=*/hr=*"))
+            .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
 def with_partitions(hourly: DataFrame) -> DataFrame:
@@ -50,14 +51,28 @@ def write_hours(hourly: DataFrame, path: str) -> None:
     """Write whole hours into the store, replacing exactly the hour partitions written.
 
     Rows are clustered by hour first, so each hour lands as one file instead of one file
-    per upstream task.
+    per upstream task. The cluster count is explicit (a few per core), so adaptive
+    execution cannot fold a large write into one task that writes every hour in turn.
     """
     rows = with_partitions(hourly.select(*[f.name for f in HOURLY.fields]))
-    (rows.repartition("day", "hr")
+    parts = max(1, hourly.sparkSession.sparkContext.defaultParallelism * 4)
+    (rows.repartition(parts, "day", "hr")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("day", "hr").parquet(path))
 
 
+def seed_store(hourly: DataFrame, path: str) -> None:
+    """Create a new store from an existing hourly table (an import, not an ingest run).
+
+    The folder must not hold a store yet, so a plain append is safe and skips the
+    per-partition replacement that ingest writes need.
+    """
+    rows = with_partitions(hourly.select(*[f.name for f in HOURLY.fields]))
+    parts = max(1, hourly.sparkSession.sparkContext.defaultParallelism * 4)
+    (rows.repartition(parts, "day", "hr").write.mode("errorifexists")
+     .option("compression", "zstd").partitionBy("day", "hr").parquet(path))
+
+
 def stored_hour_list(spark: SparkSession, path: str) -> DataFrame:
     """The distinct stored hours, from partition values only (no data file is read)."""
     return read_store(spark, path).select("hour").distinct()
