@@ -11,8 +11,8 @@ JOBS = {name: getattr(trend_jobs, name) for name in dir(trend_jobs) if name in s
 
 
 def _more_jobs():
-    from startide.plans import archive_jobs, enrich_jobs, ingest_jobs
-    for mod in (archive_jobs, enrich_jobs, ingest_jobs):
+    from startide.plans import archive_jobs, enrich_jobs, ingest_jobs, model_jobs, report_jobs
+    for mod in (archive_jobs, enrich_jobs, ingest_jobs, model_jobs, report_jobs):
         for name in sql.names():
             if hasattr(mod, name):
                 JOBS[name] = getattr(mod, name)
