@@ -70,7 +70,13 @@ def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines:
     # New hours are never old enough to expire, so the listing taken before the write serves.
     old = collect_times(expired_hours(current, as_of, keep_days), "hour")
     removed = store.drop_hours(spark, store_path, old)
-    return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed}
+    # One outcome per wanted hour (at most hours_back rows): a failed archive is recorded, not raised.
+    wanted = ingest.hour_spine(spark, as_of, hours_back)
+    outcomes = ingest.archive_outcomes(fetches, as_of).select("archive", "status")
+    fetch_status = {r.archive: r.status or "never" for r in
+                    wanted.join(outcomes, "archive", "left").select("archive", "status").collect()}
+    return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed,
+            "fetch_status": fetch_status}
 
 
 def _seeded_store(spark: SparkSession, tables: str) -> str:

@@ -43,3 +43,14 @@ def test_history_equals_each_run_of_the_window(spark, sf0001):
         got = hist.where(F.col("run_at") == F.lit(t)).select("repo_name", F.col("stars").alias("star_count"), "rank")
         assert got.exceptAll(one).count() == 0 and one.exceptAll(got).count() == 0
         t += timedelta(hours=1)
+
+
+def test_run_records_a_fetch_status_per_wanted_hour(spark, sf0001):
+    hourly, fetches, lines = _tables(spark, sf0001)
+    path = fresh_dir(spark, "status-store")
+    store.seed_store(hourly, path)
+    done = ingest_jobs.ingest_run(spark, path, fetches, lines, "2025-03-10 21:30:00")
+    assert len(done["fetch_status"]) == 24
+    assert set(done["fetch_status"].values()) <= {"ok", "damaged", "not_found", "error", "never"}
+    again = ingest_jobs.ingest_run(spark, path, fetches, lines, "2025-03-10 21:30:00")
+    assert again["written_hours"] == [] and again["expired_hours"] == []
