@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from startide.llm.columns import documents, fold, sampled, whole_text
 
 UNKNOWN = "und"
-LONGEST = 5  # letters in the longest group tried for an unseen word
+LONGEST = 4  # letters in the longest group tried for an unseen word
 
 
 def _words(text: Column) -> Column:
@@ -22,27 +23,32 @@ def _words(text: Column) -> Column:
 
 @dataclass
 class Frequencies:
-    """Log frequency, by language, of every word (in ``^`` and ``$``) and letter group known."""
+    """Rows of ``logs``, log frequencies by language, of every known word (in ``^`` and ``$``) and letter group.
+
+    Row 0 speaks for no language.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    groups: dict[str, np.ndarray]
+    words: dict[str, int]
+    groups: dict[str, int]
+    logs: np.ndarray
 
-    def of(self, word: str) -> np.ndarray:
-        """Log frequencies of a word; of an unseen one, the mean over its longest known letter groups."""
+    def rows(self, word: str) -> tuple[int, ...]:
+        """The row of a known word; of an unseen one, those of the longest known groups it falls into."""
         word = f"^{word}$"
         if (known := self.words.get(word)) is not None:
-            return known
-        found = []
-        for start in range(len(word)):
-            for size in range(min(LONGEST, len(word) - start), 0, -1):
+            return (known,)
+        found, start = [], 0
+        while start < len(word):
+            for size in range(LONGEST, 0, -1):
                 if (known := self.groups.get(word[start:start + size])) is not None:
                     found.append(known)
                     break
-        return np.mean(found, axis=0) if found else np.zeros(len(self.languages))
+            start += size
+        return tuple(found) or (0,)
 
 
-def learn(labelled: DataFrame, sample_rows: int = 20_000, min_share: float = 2e-5) -> Frequencies:
+def learn(labelled: DataFrame, sample_rows: int = 5000, min_share: float = 2e-5) -> Frequencies:
     """Count words and letter groups by language over labelled rows (doc_id, text, lang).
 
     Fits on about ``sample_rows`` rows at most. A piece is known if it makes up ``min_share``
@@ -63,18 +69,19 @@ def learn(labelled: DataFrame, sample_rows: int = 20_000, min_share: float = 2e-
     common = (pieces.join(totals, ["lang", "size"]).withColumn("share", F.col("n") / F.col("total"))
               .where(F.col("share") >= min_share).select("lang", "size", "piece", "share").toPandas())
     languages = sorted(common["lang"].unique())
-    known = []
-    for kind in (common["size"] == 0, common["size"] > 0):
-        table = common[kind].pivot_table(index="piece", columns="lang", values="share", fill_value=min_share / 4)
-        table = np.log(table.reindex(columns=languages, fill_value=min_share / 4).astype(np.float32))
-        known.append(dict(zip(table.index, table.to_numpy())))
-    return Frequencies(languages, *known)
+    known: tuple[dict, dict] = {}, {}
+    rows = [known[size > 0].setdefault(piece, len(known[0]) + len(known[1]) + 1)
+            for size, piece in zip(common["size"], common["piece"])]
+    logs = np.full((max(rows, default=0) + 1, len(languages)), np.log(min_share / 4))
+    logs[rows, [languages.index(x) for x in common["lang"]]] = np.log(common["share"])
+    logs[0] = 0
+    return Frequencies(languages, *known, logs)
 
 
 def guesser(spark: SparkSession, model: Frequencies) -> Callable[[Column], Column]:
     """A function of a text column: its likeliest language and that one's probability among those known."""
     shared = spark.sparkContext.broadcast(model)
-    seen: dict[str, np.ndarray] = {}
+    seen: dict[str, tuple[int, ...]] = {}
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def likeliest(texts: pa.Array) -> pa.Array:
@@ -85,11 +92,14 @@ def guesser(spark: SparkSession, model: Frequencies) -> Callable[[Column], Colum
             seen.clear()
         for word in distinct:
             if word not in seen:
-                seen[word] = model.of(word)
+                seen[word] = model.rows(word)
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         some = np.flatnonzero(np.diff(ends))
         if len(some) and model.languages:
-            table = np.array([seen[w] for w in distinct])
+            rows = [seen[w] for w in distinct]
+            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+            logs = model.logs[np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())]
+            table = np.add.reduceat(logs, np.cumsum(sizes) - sizes) / sizes[:, None]
             sums = np.add.reduceat(table[words.indices.to_numpy()], ends[some] - ends[0], dtype=np.float64)
             odds = np.exp(sums - sums.max(axis=1, keepdims=True))
             lang[some] = np.array(model.languages, object)[odds.argmax(axis=1)]

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from startide.llm.columns import WORD, documents, fold, saved, whole_text
 
-CLASSES = 64  # the last is the end of the text
+CLASSES = 32  # the last is the end of the text
 ROWS = 1 << 14  # of the hashed feature table
 COMMON = 1e-6  # words with this share of all tokens are known to every task: a million at most
-CHUNK = 1 << 16  # tokens scored at once
+CHUNK = 1 << 12  # tokens scored at once, in the processor's cache
 PARTS = 64  # the table's parts, which are summed apart
 
 
@@ -85,35 +85,38 @@ class Model:
         hashed = features.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)
         return common, classes, hashed.astype(np.int64)
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The classes' softmax for each token."""
-        logits = self.weights[features[0]] + self.weights[features[1]] + self.weights[features[2]]
-        logits += np.log((self.class_tokens + 1) / (self.class_tokens + 1).sum()).astype(np.float32)
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def odds(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each class's odds for each token, and their sum, which makes them a softmax."""
+        odds = self.weights.take(features[0], axis=0)
+        odds += self.weights.take(features[1], axis=0)
+        odds += self.weights.take(features[2], axis=0)
+        np.exp(odds, out=odds)
+        return odds, odds @ np.ones(CLASSES, np.float32)
 
 
 def _gradient(docs: DataFrame, model: Model) -> np.ndarray:
     """How to move the weights: seen less expected classes at each feature, over their sum.
 
-    Every task sums over its own texts, and the parts of the table are then summed apart.
+    What the model expects is drawn from its softmax, one class for each token. Every task
+    sums over its own texts, and the parts of the table are then summed apart.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, expected = np.zeros(ROWS * CLASSES), np.zeros((ROWS, CLASSES))
+        both, rng = np.zeros((2, ROWS * CLASSES), np.int64), np.random.default_rng(5)
+        below = np.triu(np.ones((CLASSES, CLASSES), np.float32))  # times odds: running sums
         for batch in batches:
             _, classes, features = shared.value.contexts(*_lower_words(batch.column(0)))
+            drawn = np.zeros_like(classes)
             for start in range(0, len(classes), CHUNK):
-                part, target = features[:, start:start + CHUNK], classes[start:start + CHUNK]
-                odds = shared.value.probabilities(part)
-                for rows in part:
-                    seen += np.bincount(rows * CLASSES + target, minlength=len(seen))
-                    order = np.argsort(rows, kind="stable")
-                    own, first = np.unique(rows[order], return_index=True)
-                    expected[own] += np.add.reduceat(odds[order], first, axis=0)
-        both = np.stack([seen.reshape(PARTS, -1), expected.reshape(PARTS, -1)], axis=1).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array([b.tobytes() for b in both])], ["part", "sums"])
+                odds, total = shared.value.odds(features[:, start:start + CHUNK])
+                passed = odds @ below < (rng.random(len(total), np.float32) * total)[:, None]
+                drawn[start:start + CHUNK] = np.minimum(passed.astype(np.float32) @ np.ones(CLASSES, np.float32), CLASSES - 1)
+            for rows in features:
+                for sums, found in zip(both, (classes, drawn)):
+                    sums += np.bincount(rows * CLASSES + found, minlength=len(sums))
+        parts = both.reshape(2, PARTS, -1).transpose(1, 0, 2).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array([p.tobytes() for p in parts])], ["part", "sums"])
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table.column("sums"))
@@ -133,7 +136,7 @@ def learn(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
     tokens, distinct = (np.array([by_class[c][k] if c in by_class else 0 for c in range(CLASSES)]) for k in ("n", "words"))
     common = counts.where((F.col("n") >= COMMON * int(tokens.sum())) & (F.col("word") != "")).orderBy("word").toArrow()
     model = Model(common["word"].combine_chunks().cast(pa.string()), common["n"].to_numpy(), tokens, distinct,
-                  np.zeros((ROWS, CLASSES), np.float32))
+                  np.tile(np.log((tokens + 1) / (tokens + 1).sum()) / 3, (ROWS, 1)).astype(np.float32))
     words = docs.select(F.regexp_extract_all(whole_text(), F.lit(WORD), F.lit(0)).alias("words"))
     for _ in range(rounds):
         model.weights = model.weights + _gradient(words, model) * np.float32(2 / 3)  # three features share each step
@@ -156,8 +159,8 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         common, classes, features = model.contexts(sizes, words)
         each = -np.log10(model.class_tokens + model.class_words + 1.0)[classes]
         for start in range(0, len(classes), CHUNK):
-            odds = model.probabilities(features[:, start:start + CHUNK])
-            each[start:start + CHUNK] += np.log10(odds[np.arange(len(odds)), classes[start:start + CHUNK]])
+            odds, total_odds = model.odds(features[:, start:start + CHUNK])
+            each[start:start + CHUNK] += np.log10(odds[np.arange(len(odds)), classes[start:start + CHUNK]] / total_odds)
         ends = np.cumsum(sizes + 1) - 1
         known = common >= 0
         known[ends] = model.class_tokens[-1] > 0

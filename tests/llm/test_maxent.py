@@ -38,7 +38,8 @@ def test_first_tokens_share_a_probability_of_one(spark):
     model = maxent.learn(rows, counts)
     words = pa.array(["ab", "ac", "ad", "b"])
     _, _, features = model.contexts(np.array([0]), words[:0])
-    odds = model.probabilities(features)[0]
+    odds, total = model.odds(features)
+    odds = odds[0] / total[0]
     share = {r.word: (r.n + 1) / (model.class_tokens[r["class"]] + model.class_words[r["class"]] + 1) * odds[r["class"]]
              for r in counts.collect()}
     assert abs(odds.sum() - 1) < 1e-5 and set(share) == {"", *words.to_pylist()} and 0 < sum(share.values()) <= 1
