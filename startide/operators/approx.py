@@ -43,12 +43,12 @@ def with_estimates(rows: DataFrame, key: str, sketch: DataFrame, width: int, dep
 
 def _local_top(n: int):
     def top(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        df = pd.concat(frames, ignore_index=True).drop_duplicates("repo_name")
-        df = df.sort_values(["est", "repo_name"], ascending=[False, True]).head(n)
-        yield df
+        best = None
+        for batch in batches:
+            rows = batch if best is None else pd.concat([best, batch], ignore_index=True)
+            best = rows.drop_duplicates("repo_name").sort_values(["est", "repo_name"], ascending=[False, True]).head(n)
+        if best is not None:
+            yield best
     return top
 
 

@@ -21,10 +21,10 @@ BOARDS = ("yesterday_top", "acceleration", "fast_growing", "ghosts")
 def boards(hourly: DataFrame, lookups: DataFrame, as_of, top_n: int = 50, min_today: int = 20,
            streak_days: int = 3, daily_threshold: int = 50, lookback_days: int = 14,
            ghost_days: int = 7, ghost_min_stars: int = 30) -> dict[str, DataFrame]:
-    """Each board with its own columns plus ``position``."""
+    """Each board with its own columns; the two without a rank also have ``position``."""
     day = floor_day(as_of)
-    top = trends.top_n_on_day(hourly, day - timedelta(days=1), top_n).withColumnRenamed("rank", "position")
-    acc = trends.acceleration_board(hourly, as_of, min_today, top_n).withColumnRenamed("rank", "position")
+    top = trends.top_n_on_day(hourly, day - timedelta(days=1), top_n)
+    acc = trends.acceleration_board(hourly, as_of, min_today, top_n)
     streaks = trends.positions(
         trends.fast_growing(hourly, as_of, streak_days, daily_threshold, lookback_days),
         [F.col("streak_stars").desc(), F.col("repo_name").asc(), F.col("streak_start").asc()])
@@ -41,7 +41,8 @@ def combined(parts: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name in BOARDS:
         score, stars = spec[name]
-        part = parts[name].select(F.lit(name).alias("board"), "position", "repo_name",
+        place = "rank" if "rank" in parts[name].columns else "position"
+        part = parts[name].select(F.lit(name).alias("board"), F.col(place).cast("int").alias("position"), "repo_name",
                                   F.col(score).cast("double").alias("score"),
                                   F.col(stars).cast("bigint").alias("stars"))
         out = part if out is None else out.unionByName(part)

@@ -3,8 +3,8 @@
 An archive is usable when an attempt returned HTTP 200 with a complete gzip stream; its
 body is the set of lines of the latest such attempt. Every job reads only those lines:
 the fetch log has one row per attempt (a few per hour), so choosing the usable attempt
-is a tiny aggregate, and the lines are cut down to usable bodies by a semi join on
-``fetch_id`` before any JSON is parsed. Parsing reads four fields with a declared
+is a tiny aggregate, and the lines are cut down to the wanted archives in the scan and to
+usable bodies by a semi join on ``fetch_id`` before any JSON is parsed. Parsing reads four fields with a declared
 schema; the rest of each event (payloads can be tens of KB) is skipped.
 """
 
@@ -14,9 +14,10 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from startide.functions.columns import archive_label, hour_from_archive, variant_string
-from startide.functions.time import bucket, to_utc
+from startide.functions.time import bucket, floor_hour, to_utc
 from startide.schemas import EVENT_LINE
 
 STAR_TYPE = "WatchEvent"
@@ -24,7 +25,6 @@ STAR_TYPE = "WatchEvent"
 # Standard JSON only: no single quotes, no NaN or Infinity, no comments or unquoted names.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -81,19 +81,34 @@ def usable_lines(fetches: DataFrame, lines: DataFrame, as_of=None, since=None, u
     broadcast when its measured size allows and as a shuffle join beyond that.
     """
     ids = usable_bodies(fetches, as_of, since, until).select("fetch_id")
+    if since is not None and until is not None:
+        lines = lines.where(F.col("archive").isin(archive_names(since, until)))
     return lines.join(ids, "fetch_id", "left_semi")
 
 
+def archive_names(since, until) -> list[str]:
+    """File names of the archives of every hour that starts in ``[since, until)``."""
+    hour, names = floor_hour(since), []
+    while hour < to_utc(until):
+        names.append(f"{hour:%Y-%m-%d}-{hour.hour}.json.gz")
+        hour += timedelta(hours=1)
+    return names
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed fields of each line.
 
-    ``is_object``: the line is one standard JSON object. ``type``, ``repo_name``,
+    ``is_object``: the line is one standard JSON object and nothing else. It is read as the
+    first item of a list whose second is a known end, so text after the object can't hide.
+    Where an object repeats a key, the last one counts. ``type``, ``repo_name``,
     ``actor_login`` and ``event_id`` are set only where the JSON value is a string.
     ``hour`` is the archive's hour from its file name, never the event's own time.
     """
-    p = F.from_json(F.col("line"), EVENT_LINE, JSON_OPTIONS)
-    parsed = lines.withColumn("_p", p)
-    is_object = F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()
+    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"id":"end"}]')), T.ArrayType(EVENT_LINE), JSON_OPTIONS)
+    # Generated rows keep the parse above the joins before it, and do it once for all fields.
+    parsed = lines.select("*", F.inline(F.array(F.struct(items.alias("_items"))))).withColumn("_p", F.get("_items", F.lit(0)))
+    ended = variant_string(F.get("_items", F.lit(1)).getField("id")) == "end"
+    is_object = F.coalesce((F.size("_items") == 2) & F.col("_p").isNotNull() & ended, F.lit(False))
     return parsed.select(
         *[c for c in lines.columns],
         hour_from_archive("archive").alias("hour"),

@@ -11,24 +11,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from startide.functions.time import bucket, floor_day, in_range, to_utc
+from startide.functions.time import bucket, floor_hour, in_range, to_utc
 from startide.operators import enrich
 from startide.operators.trends import ranked_top
 
 
 def star_forecast(hourly: DataFrame, as_of, history_days: int = 14, n: int | None = None) -> DataFrame:
-    """Forecast each repository's stars for ``as_of``'s day from the full days before it.
+    """Forecast each repository's stars for the day after ``as_of``'s.
+
+    The history is cut into days of 24 hours that end with the last complete hour before
+    ``as_of``, so today's stars count.
 
     A least-squares line through the daily totals of the last ``history_days`` days
     (missing days count as zero), evaluated one day ahead, averaged with the mean of the
     last seven days and floored at zero. Only sums per repository are needed: the line's
     coefficients come from ``sum(y)`` and ``sum(x*y)`` with fixed ``x`` moments.
     """
-    d = floor_day(as_of)
-    k = history_days
-    daily = (in_range(hourly, d - timedelta(days=k), d)
-             .groupBy("repo_name", bucket("hour", "day").alias("day")).agg(F.sum("count").alias("y")))
-    x = (F.datediff(F.to_date("day"), F.lit((d - timedelta(days=k)).date()))).cast("double")
+    end, k = floor_hour(as_of), history_days
+    start = end - timedelta(days=k)
+    day = F.floor((F.unix_timestamp("hour") - F.lit(int(start.timestamp()))) / 86400)
+    daily = in_range(hourly, start, end).groupBy("repo_name", day.alias("day")).agg(F.sum("count").alias("y"))
+    x = F.col("day").cast("double")
     sx, sxx = k * (k - 1) / 2.0, (k - 1) * k * (2 * k - 1) / 6.0
     per = (daily.groupBy("repo_name")
            .agg(F.sum("y").cast("double").alias("sy"), F.sum(x * F.col("y")).alias("sxy"),
@@ -48,7 +51,11 @@ def star_forecast(hourly: DataFrame, as_of, history_days: int = 14, n: int | Non
 def repo_features(hourly: DataFrame, as_of, days: int = 14) -> DataFrame:
     """Star-pattern features per repository over the ``days`` before ``as_of``."""
     t = to_utc(as_of)
-    rows = in_range(hourly, t - timedelta(days=days), t)
+    return star_patterns(in_range(hourly, t - timedelta(days=days), t), days)
+
+
+def star_patterns(rows: DataFrame, days: int) -> DataFrame:
+    """Features of each repository from its hourly rows of a period of ``days``."""
     daily = rows.groupBy("repo_name", bucket("hour", "day").alias("day")).agg(F.sum("count").alias("ds"))
     by_day = daily.groupBy("repo_name").agg(F.count("*").alias("active_days"), F.max("ds").alias("max_day"))
     by_hour = rows.groupBy("repo_name").agg(F.sum("count").alias("stars"), F.count("*").alias("active_hours"),
@@ -70,12 +77,15 @@ def ghost_labels(lookups: DataFrame, as_of) -> DataFrame:
     """1.0 where the latest lookup found nothing, 0.0 where it found the repository."""
     latest = enrich.latest_lookups(lookups, as_of)
     return (latest.where(F.col("status").isin("found", "not_found"))
-            .select("repo_name", (F.col("status") == "not_found").cast("double").alias("label")))
+            .select("repo_name", "looked_up_at", (F.col("status") == "not_found").cast("double").alias("label")))
 
 
 def fit_ghost_model(hourly: DataFrame, lookups: DataFrame, as_of, days: int = 14):
-    """Logistic regression from star patterns to the lookup outcome, on names with an outcome."""
-    train = repo_features(hourly, as_of, days).join(ghost_labels(lookups, as_of), "repo_name")
+    """Logistic regression from the star pattern before a name's last lookup to that lookup's outcome."""
+    labels = ghost_labels(lookups, as_of)
+    before = hourly.join(labels.select("repo_name", "looked_up_at"), "repo_name").where(
+        (F.col("hour") < F.col("looked_up_at")) & (F.col("hour") >= F.col("looked_up_at") - F.make_interval(days=F.lit(days))))
+    train = star_patterns(before, days).join(labels, "repo_name")
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])

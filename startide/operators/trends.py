@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from startide.session import work_root
 from startide.functions.columns import owner_of
 from startide.functions.time import bucket, floor_day, floor_hour, in_range, to_utc
 
@@ -249,12 +250,15 @@ def window_hours(as_of, hours_back: int = 24):
 def positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``position`` in a total order without moving every row to one task.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and shifted
+    Rows are range-partitioned on the order and stored with their partition, since ranges
+    can differ when computed again. They are numbered inside each partition, and shifted
     by the sizes of the partitions before them; only one count per partition travels to
     the offsets, so a board with no limit ranks at any size.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    work_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

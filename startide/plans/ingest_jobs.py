@@ -1,8 +1,8 @@
 """The hourly ingest and the trending window, with the store on shared storage.
 
-The store jobs copy ``hour_store`` into a fresh store folder under the session's work
-folder, run the ingest there and return the store as read back, so the writes (new
-hour partitions, expiry) are exercised exactly as a scheduled run performs them.
+The store jobs copy the hours of ``hour_store`` that a run can change, which are those of
+its window and the expired ones, into a fresh store folder under the session's work folder.
+They run the ingest there and return that store as read back, with the other hours as they are.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startide.functions.time import collect_times, floor_hour
+from startide.functions.time import collect_times, floor_hour, to_utc
 from startide.operators import ingest, trending
 from startide.operators.trends import expired_hours
 from startide.plans.defaults import ARCHIVE_START, AS_OF, HOURS_BACK, KEEP_DAYS, TRENDING_N
@@ -73,16 +73,24 @@ def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines:
     # One outcome per wanted hour (at most hours_back rows): a failed archive is recorded, not raised.
     wanted = ingest.hour_spine(spark, as_of, hours_back)
     outcomes = ingest.archive_outcomes(fetches, as_of).select("archive", "status")
-    fetch_status = {r.archive: r.status or "never" for r in
-                    wanted.join(outcomes, "archive", "left").select("archive", "status").collect()}
+    status = wanted.join(outcomes, "archive", "left").select(
+        "hour", "archive", F.coalesce("status", F.lit("never")).alias("status")).checkpoint(eager=True)
+    store.write_fetch_status(status, store_path, to_utc(as_of))
+    fetch_status = {r.archive: r.status for r in status.collect()}
     return {"written_hours": sorted(written), "expired_hours": sorted(old), "removed": removed,
             "fetch_status": fetch_status}
 
 
-def _seeded_store(spark: SparkSession, tables: str) -> str:
+def _after_run(spark: SparkSession, tables: str, as_of, hours_back: int, keep_days: int) -> DataFrame:
+    """All stored rows after one run on the hours that it can change."""
+    hourly, fetches, lines = _inputs(spark, tables)
+    lo, hi = trending.window_hours(as_of, hours_back)
+    expired = F.col("hour") < F.lit(to_utc(as_of) - timedelta(days=keep_days))
+    open_ = expired | ((F.col("hour") >= F.lit(lo)) & (F.col("hour") < F.lit(hi)))
     path = fresh_dir(spark, "hour-store")
-    store.seed_store(read_table(spark, tables, "hour_store"), path)
-    return path
+    store.seed_store(hourly.where(open_), path)
+    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
+    return hourly.where(~open_).select("hour", "repo_name", "count").union(_read_back(spark, path))
 
 
 def _read_back(spark: SparkSession, path: str) -> DataFrame:
@@ -90,26 +98,22 @@ def _read_back(spark: SparkSession, path: str) -> DataFrame:
 
 
 def hourly_write(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK):
-    """New final hours of the window, not stored yet: what the next run writes."""
-    return trending.rows_to_store(*_inputs(spark, tables), as_of, hours_back)
+    """New final hours of the window, not stored yet: written by hour, and read back."""
+    rows = trending.rows_to_store(*_inputs(spark, tables), as_of, hours_back)
+    path = fresh_dir(spark, "new-hours")
+    store.write_hours(rows, path)
+    return _read_back(spark, path)
 
 
 def ingest_increment(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK, keep_days=KEEP_DAYS):
-    """The store after one hourly run (run twice: the second changes nothing)."""
-    _, fetches, lines = _inputs(spark, tables)
-    path = _seeded_store(spark, tables)
-    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
-    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
-    return _read_back(spark, path)
+    """The store after one hourly run."""
+    return _after_run(spark, tables, as_of, hours_back, keep_days)
 
 
 def ingest_backfill(spark, tables, as_of=AS_OF, since=ARCHIVE_START, keep_days=KEEP_DAYS):
     """The store after a cold backfill of every archive hour since ``since``."""
-    _, fetches, lines = _inputs(spark, tables)
     hours_back = int((floor_hour(as_of) - floor_hour(since)) / timedelta(hours=1))
-    path = _seeded_store(spark, tables)
-    ingest_run(spark, path, fetches, lines, as_of, hours_back, keep_days)
-    return _read_back(spark, path)
+    return _after_run(spark, tables, as_of, hours_back, keep_days)
 
 
 def ingest_replay(spark, tables, first_run="2025-03-08 00:30:00", last_run=AS_OF,
@@ -134,7 +138,9 @@ def hourly_retention(spark, tables, as_of=AS_OF, keep_days=KEEP_DAYS):
     The list is checkpointed before the partitions are removed, so it still reads back
     after the removal.
     """
-    path = _seeded_store(spark, tables)
+    path = fresh_dir(spark, "hour-store")
+    hourly = _inputs(spark, tables)[0]
+    store.seed_store(hourly.where(F.col("hour") < F.lit(to_utc(as_of) - timedelta(days=keep_days))), path)
     old = expired_hours(store.read_store(spark, path), as_of, keep_days).checkpoint(eager=True)
     store.drop_hours(spark, path, collect_times(old, "hour"))
     return old

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from startide.operators import approx, models, trending, trends
 from startide.plans.defaults import AS_OF, HOURS_BACK, TRENDING_N
-from startide.session import ensure_utc
+from startide.session import ensure_utc, work_root
 from startide.sources.tables import read_table
 
 
@@ -18,8 +18,9 @@ def _t(spark, tables, name):
 
 def approx_trending(spark, tables, as_of=AS_OF, hours_back=HOURS_BACK, n=TRENDING_N):
     """The trending window ranked from count-min estimates instead of exact per-name totals."""
+    work_root(spark)
     merged = trending.merge_hourly(_t(spark, tables, "hour_store"), _t(spark, tables, "archive_fetches"),
-                                   _t(spark, tables, "archive_lines"), as_of, hours_back)
+                                   _t(spark, tables, "archive_lines"), as_of, hours_back).checkpoint(eager=True)
     return approx.approx_top(merged.select("repo_name", "count"), n)
 
 

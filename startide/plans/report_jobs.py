@@ -38,7 +38,7 @@ def daily_boards(spark, tables, as_of=AS_OF, out=None):
     root = out or fresh_dir(spark, "daily-boards")
     report_date = floor_day(as_of).date().isoformat()
     for name, df in parts.items():
-        store.write_snapshot(df, root, name, report_date)
+        store.write_snapshot(df.drop("position"), root, name, report_date)
     return boards_op.combined(parts)
 
 
@@ -81,10 +81,7 @@ def trending_rows(hourly, fetches, lines, lookups, chain, replies, as_of,
 def trending_report(spark, tables, as_of=AS_OF, out=None):
     """Run the hourly ingest, then publish the trending report as a dated snapshot."""
     fetches, lines = _t(spark, tables, "archive_fetches"), _t(spark, tables, "archive_lines")
-    path = fresh_dir(spark, "hour-store")
-    store.seed_store(_t(spark, tables, "hour_store"), path)
-    ingest_jobs.ingest_run(spark, path, fetches, lines, as_of)
-    hourly = store.read_store(spark, path).select("hour", "repo_name", "count")
+    hourly = ingest_jobs.ingest_increment(spark, tables, as_of)
     rows = trending_rows(hourly, fetches, lines, _t(spark, tables, "repo_lookups"),
                          _t(spark, tables, "model_chain"), _t(spark, tables, "model_replies"), as_of)
     rows = rows.checkpoint(eager=True)

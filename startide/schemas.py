@@ -89,5 +89,4 @@ EVENT_LINE = T.StructType([
     T.StructField("type", T.VariantType(), True),
     T.StructField("actor", T.VariantType(), True),
     T.StructField("repo", T.VariantType(), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
 ])

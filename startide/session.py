@@ -17,6 +17,7 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -39,8 +40,9 @@ def build_session(master: str | None = None, app_name: str = "startide",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: day and hour boundaries are UTC everywhere."""
+    """Pin what results depend on: boundaries in UTC, and the last of a JSON object's equal keys."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:

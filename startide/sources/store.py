@@ -73,9 +73,15 @@ def seed_store(hourly: DataFrame, path: str) -> None:
      .option("compression", "zstd").partitionBy("day", "hr").parquet(path))
 
 
+def write_fetch_status(status: DataFrame, path: str, run_at) -> None:
+    """Record the download outcome of each hour that a run wanted, beside the store; a rerun replaces its own."""
+    status.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}-fetch-status/run_at={run_at:%Y-%m-%dT%H%M%S}")
+
+
 def stored_hour_list(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct stored hours, from partition values only (no data file is read)."""
-    return read_store(spark, path).select("hour").distinct()
+    """The distinct stored hours, from the folders' ``day`` and ``hr`` alone."""
+    hours = read_store(spark, path).select("day", "hr").distinct()
+    return hours.select((F.col("day").cast("timestamp") + F.make_interval(hours=F.col("hr"))).alias("hour"))
 
 
 def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
@@ -101,7 +107,8 @@ def write_snapshot(df: DataFrame, root: str, name: str, report_date) -> str:
     """
     target = f"{root.rstrip('/')}/{name}/report_date={report_date}"
     (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("escape", '"').csv(target))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(target))
     return target
 
 

@@ -1,7 +1,8 @@
 """Approximate and learned queries, checked against exact answers and held-out data."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from startide.functions.time import floor_day, to_utc
@@ -49,7 +50,7 @@ def test_forecast_tracks_held_out_days(spark, sf001):
     hourly = read_table(spark, sf001, "hour_store")
     for back in (1, 2, 3):
         target = floor_day(AS_OF) - timedelta(days=back)
-        fc = models.star_forecast(hourly, target)
+        fc = models.star_forecast(hourly, target - timedelta(hours=1))
         actual = trends.top_n_on_day(hourly, target, 100000).select("repo_name", F.col("stars").alias("y"))
         j = fc.join(actual, "repo_name", "full").fillna(0, ["y"]).fillna(0.0, ["forecast_stars"])
         r = j.agg(F.avg((F.col("forecast_stars") - F.col("y")) ** 2).alias("mse"),
@@ -72,6 +73,32 @@ def test_ghost_model_is_calibrated_on_held_out_names(spark, sf001):
     assert abs(r.rate - r.mean_p) <= 0.1
 
 
+def test_ghost_model_learns_from_stars_before_the_lookup(spark):
+    """Made-up names: those whose stars came in one burst were gone later; stars after a lookup say nothing."""
+    rows, looked = [], []
+    for i in range(60):
+        gone, at = i % 2 == 0, datetime(2025, 3, 5)
+        hours = [at - timedelta(hours=30)] if gone else [at - timedelta(hours=9 * k) for k in range(1, 21)]
+        rows += [(h, f"o/{i}", 40 // len(hours)) for h in hours]
+        rows += [(at + timedelta(hours=k), f"o/{i}", 1) for k in range(1, 40 if gone else 2)]
+        looked.append((i, f"o/{i}", at, "not_found" if gone else "found", None, None))
+    hourly = spark.createDataFrame(rows, "hour timestamp, repo_name string, count long")
+    lookups = spark.createDataFrame(looked, "lookup_id long, repo_name string, looked_up_at timestamp, status string, "
+                                            "created_at string, stargazer_count long")
+    model = models.fit_ghost_model(hourly, lookups, "2025-03-10 21:30")
+    names = hourly.select("repo_name").distinct()
+    risk = {r.repo_name: r.ghost_risk for r in models.ghost_risk(model, hourly, names, "2025-03-05 00:00").collect()}
+    assert min(risk[f"o/{i}"] for i in range(0, 60, 2)) > 0.5 > max(risk[f"o/{i}"] for i in range(1, 60, 2))
+
+
+def test_local_top_holds_one_batch_and_the_best(monkeypatch):
+    sizes, concat = [], approx.pd.concat
+    monkeypatch.setattr(approx.pd, "concat", lambda frames, **k: sizes.append(sum(map(len, frames))) or concat(frames, **k))
+    batches = (pd.DataFrame({"repo_name": [f"r{i * 10 + j}" for j in range(10)], "est": range(i * 10, i * 10 + 10)}) for i in range(50))
+    best, = approx._local_top(3)(batches)
+    assert best["est"].tolist() == [499, 498, 497] and max(sizes) <= 13
+
+
 def test_ghost_risk_keeps_every_trending_row(spark, sf001):
     got = model_jobs.ghost_risk_model(spark, sf001)
     exact = ingest_jobs.trending_window(spark, sf001)
