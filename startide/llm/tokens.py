@@ -4,32 +4,24 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256, "<|im_start|>": 50257, "<|im_end|>": 50258}  # the last two are not in the vocabulary
-MOST_WORDS = 1_000_000
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, word by word with a memory for words.
-
-    A space between two other characters always starts a new piece of ``PATTERN``, so the
-    ids of a text are those of its words. Texts with other runs of white space are encoded whole.
-    """
+    """Encodes whole texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, folder: str):
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens=SPECIAL)
-        self.runs = re.compile(r" \s|\s ")
-        self.words: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
+    def encode(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, allowed_special={"<|endoftext|>"}, disallowed_special=()).tobytes()
 
     def mark(self, name: str) -> bytes:
