@@ -28,18 +28,6 @@ class Encoder:
         """The id of a special token."""
         return SPECIAL[name].to_bytes(4, "little")
 
-    def encode(self, text: str) -> bytes:
-        if self.runs.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        known = self.words
-        if len(known) > MOST_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._ids(" " + word)
-        return self._ids(first) + b"".join(map(known.__getitem__, words))
-
 
 @lru_cache
 def encoder(folder: str) -> Encoder:
