@@ -67,6 +67,20 @@ def rows_to_store(hourly: DataFrame, fetches: DataFrame, lines: DataFrame, as_of
     return fresh.join(F.broadcast(stored_hours(hourly, lo, hi)), "hour", "left_anti")
 
 
+def store_audit(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored counts that differ from a recount of the same hour's archive; a name that one side lacks counts 0 there.
+
+    Only hours that are stored and have a usable body are compared.
+    """
+    both = ingest.usable_bodies(fetches).select("hour").join(hourly.select("hour").distinct(), "hour").distinct()
+    recount = ingest.hourly_counts(ingest.parse_lines(ingest.usable_lines(fetches, lines)))
+    sides = (hourly.select("hour", "repo_name", F.col("count").alias("stored"), F.lit(0).alias("archived"))
+             .union(recount.select("hour", "repo_name", F.lit(0), "count")))
+    return (sides.join(F.broadcast(both), "hour", "left_semi").groupBy("hour", "repo_name")
+            .agg(F.sum("stored").alias("stored_count"), F.sum("archived").alias("archive_count"))
+            .where("stored_count <> archive_count"))
+
+
 def retained(hourly: DataFrame, as_of, keep_days: int = 365) -> DataFrame:
     """The store without hours older than ``keep_days`` (an hour exactly that old stays)."""
     return hourly.where(F.col("hour") >= F.lit(to_utc(as_of) - timedelta(days=keep_days)))

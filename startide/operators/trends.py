@@ -14,9 +14,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from startide.session import work_root
 from startide.functions.columns import owner_of
 from startide.functions.time import bucket, floor_day, floor_hour, in_range, to_utc
+from startide.session import work_root
 
 WEEK_DAYS = 7.0
 
@@ -97,6 +97,16 @@ def acceleration(hourly: DataFrame, as_of) -> DataFrame:
                       (F.col("today_stars") / (avg7 + F.lit(1.0))).alias("accel"))
 
 
+def weekly_acceleration(hourly: DataFrame, as_of) -> DataFrame:
+    """Stars of the last seven whole days against the weekly mean of the four weeks before, per repository."""
+    day = floor_day(as_of)
+    week = F.col("hour") >= F.lit(day - timedelta(days=7))
+    sums = in_range(hourly, day - timedelta(days=35), day).groupBy("repo_name").agg(
+        F.sum(F.when(week, F.col("count"))).alias("week_stars"),
+        (F.coalesce(F.sum(F.when(~week, F.col("count"))), F.lit(0)) / 4.0).cast("double").alias("avg4"))
+    return sums.where("week_stars IS NOT NULL").withColumn("accel", F.col("week_stars") / (F.col("avg4") + F.lit(1.0)))
+
+
 def acceleration_board(hourly: DataFrame, as_of, min_today: int = 20, top_n: int = 100) -> DataFrame:
     """Repositories accelerating today, top ``top_n`` by ``accel`` among those with ``min_today`` stars."""
     acc = acceleration(hourly, as_of).where(F.col("today_stars") >= F.lit(min_today))

@@ -50,6 +50,11 @@ def fetch_gap_report(spark, tables, as_of=AS_OF, since=ARCHIVE_START):
                                      read_table(spark, tables, "archive_fetches"), as_of, since)
 
 
+def store_audit(spark, tables):
+    """Stored counts that a recount of the archives does not confirm."""
+    return trending.store_audit(*_inputs(spark, tables))
+
+
 def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines: DataFrame, as_of,
                hours_back: int = HOURS_BACK, keep_days: int = KEEP_DAYS) -> dict:
     """One hourly run against a store folder: write new final hours, then expire old ones.

@@ -49,6 +49,11 @@ def baseline_mean(spark, tables, as_of=AS_OF):
     return trends.baseline_mean(_hourly(spark, tables), as_of)
 
 
+def weekly_acceleration(spark, tables, as_of=AS_OF):
+    """Slower risers: the last whole week against the mean of the four before."""
+    return trends.weekly_acceleration(_hourly(spark, tables), as_of)
+
+
 def acceleration_board(spark, tables, as_of=AS_OF, min_today=20, top_n=100):
     """Repositories accelerating today against their seven-day mean."""
     return trends.acceleration_board(_hourly(spark, tables), as_of, min_today, top_n)
