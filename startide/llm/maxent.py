@@ -23,9 +23,14 @@ CLASSES = 32  # the last is the end of the text
 ROWS = 1 << 14  # of the hashed feature table
 COMMON = 1e-6  # words with this share of all tokens are known to every task: a million at most
 CHUNK = 1 << 12  # tokens scored at once, in the processor's cache
+BLOCK = 500  # texts whose features are held at once
 PARTS = 64  # the table's parts, which are summed apart
 
 
+def _blocks(texts: pa.Array) -> list[pa.Array]:
+    return [texts.slice(start, BLOCK) for start in range(0, max(1, len(texts)), BLOCK)]
+
+
 def _lower_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of words in each text, and all words with A to Z in lower case."""
     ends = texts.offsets.to_numpy()
@@ -105,8 +110,8 @@ def _gradient(docs: DataFrame, model: Model) -> np.ndarray:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, rng = np.zeros((2, ROWS * CLASSES), np.int64), np.random.default_rng(5)
         below = np.triu(np.ones((CLASSES, CLASSES), np.float32))  # times odds: running sums
-        for batch in batches:
-            _, classes, features = shared.value.contexts(*_lower_words(batch.column(0)))
+        for texts in (block for batch in batches for block in _blocks(batch.column(0))):
+            _, classes, features = shared.value.contexts(*_lower_words(texts))
             drawn = np.zeros_like(classes)
             for start in range(0, len(classes), CHUNK):
                 odds, total = shared.value.odds(features[:, start:start + CHUNK])
@@ -154,6 +159,9 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<tokens: long, known: long, counts: double, classes: double, rare: array<string>>")
     def scored(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([scored_block(block) for block in _blocks(texts)])
+
+    def scored_block(texts: pa.Array) -> pa.Array:
         model = shared.value
         sizes, words = _lower_words(texts)
         common, classes, features = model.contexts(sizes, words)
