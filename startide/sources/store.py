@@ -79,9 +79,8 @@ def write_fetch_status(status: DataFrame, path: str, run_at) -> None:
 
 
 def stored_hour_list(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct stored hours, from the folders' ``day`` and ``hr`` alone."""
-    hours = read_store(spark, path).select("day", "hr").distinct()
-    return hours.select((F.col("day").cast("timestamp") + F.make_interval(hours=F.col("hr"))).alias("hour"))
+    """The distinct stored hours."""
+    return read_store(spark, path).select("hour").distinct()
 
 
 def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
