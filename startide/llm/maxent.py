@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startide.llm.columns import WORD, documents, fold, saved, whole_text
+from startide.llm.columns import documents, fold, saved, whole_text
 
 CLASSES = 32  # the last is the end of the text
 ROWS = 1 << 14  # of the hashed feature table
@@ -33,8 +33,9 @@ def _blocks(texts: pa.Array) -> list[pa.Array]:
 
 def _lower_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of words in each text, and all words with A to Z in lower case."""
-    ends = texts.offsets.to_numpy()
-    return np.diff(ends), pc.ascii_lower(texts.values.slice(ends[0], ends[-1] - ends[0]))
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    return pc.fill_null(pc.list_value_length(words), 0).to_numpy().astype(np.int64), words.flatten()
 
 
 def word_class(words: pa.Array) -> np.ndarray:
@@ -51,15 +52,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, class, n) over all texts; the empty word stands for the end of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, words = _lower_words(batch.column(0))
-            found = words.value_counts()
+            found = _lower_words(batch.column(0))[1].value_counts()
             distinct = pa.concat_arrays([found.field("values"), pa.array([""])])
             n = np.append(found.field("counts").to_numpy(), batch.num_rows)
             classes = np.append(word_class(found.field("values")), CLASSES - 1)
             yield pa.RecordBatch.from_arrays([distinct, pa.array(classes), pa.array(n)], ["word", "class", "n"])
 
-    words = docs.select(F.regexp_extract_all(whole_text(), F.lit(WORD), F.lit(0)).alias("words"))
-    return words.mapInArrow(count, "word string, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return docs.select(whole_text()).mapInArrow(count, "word string, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -142,9 +141,8 @@ def learn(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
     common = counts.where((F.col("n") >= COMMON * int(tokens.sum())) & (F.col("word") != "")).orderBy("word").toArrow()
     model = Model(common["word"].combine_chunks().cast(pa.string()), common["n"].to_numpy(), tokens, distinct,
                   np.tile(np.log((tokens + 1) / (tokens + 1).sum()) / 3, (ROWS, 1)).astype(np.float32))
-    words = docs.select(F.regexp_extract_all(whole_text(), F.lit(WORD), F.lit(0)).alias("words"))
     for _ in range(rounds):
-        model.weights = model.weights + _gradient(words, model) * np.float32(2 / 3)  # three features share each step
+        model.weights = model.weights + _gradient(docs.select(whole_text()), model) * np.float32(2 / 3)  # three features share each step
     return model
 
 
@@ -181,8 +179,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(sizes + 1, pa.int64()), *map(pa.array, sums), lists],
                                           ["tokens", "known", "counts", "classes", "rare"])
 
-    words = F.regexp_extract_all(whole_text(), F.lit(WORD), F.lit(0))
-    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(words).alias("s")))
+    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(whole_text()).alias("s")))
     rare = (rows.select("row", F.explode("s.rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("counts")))
     found = F.col("s.counts") + F.coalesce(rare["counts"], F.lit(0.0))
