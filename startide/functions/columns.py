@@ -62,6 +62,12 @@ def strip_edges(text: str | Column) -> Column:
     return F.regexp_replace(col, EDGE_SPACE_PATTERN, "")
 
 
+def variant_integer(v: Column, path: str = "$") -> Column:
+    """The 64-bit integer at ``path`` of a variant, or null when it is absent or written otherwise."""
+    inner = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(inner) == F.lit("BIGINT"), F.try_variant_get(inner, "$", "bigint"))
+
+
 def variant_string(v: Column, path: str = "$") -> Column:
     """The string at ``path`` of a variant, or null when it is absent or not a JSON string."""
     inner = F.try_variant_get(v, path, "variant")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startide.functions.columns import is_lookupable, name_of, owner_of, parse_instant, strip_edges
-from startide.functions.time import to_utc
+from startide.functions.time import floor_day, in_range, to_utc
 from startide.operators.trends import range_totals, threshold_totals
 
 # Default prompt for a repository summary: name, new stars, total stars, creation time.
@@ -82,6 +82,55 @@ def ghost_candidates(hourly: DataFrame, lookups: DataFrame, as_of, lookback_days
     return j.where(keep).select("repo_name", "stars")
 
 
+def due_lookups(names: DataFrame, lookups: DataFrame, as_of, max_age_days: int = 7) -> DataFrame:
+    """The names to look up: those without an answer in the last ``max_age_days`` days.
+
+    ``found`` and ``not_found`` are answers; a failed lookup is none. ``last_answered_at`` is
+    null for names that never had one. Names without '/' are never looked up.
+    """
+    t = to_utc(as_of)
+    wanted = names.where(is_lookupable("repo_name")).select("repo_name").distinct()
+    answers = (lookups.where((F.col("looked_up_at") <= F.lit(t)) & F.col("status").isin("found", "not_found"))
+               .join(wanted, "repo_name", "left_semi")
+               .groupBy("repo_name").agg(F.max("looked_up_at").alias("last_answered_at")))
+    due = F.col("last_answered_at").isNull() | (F.col("last_answered_at") < F.lit(t - timedelta(days=max_age_days)))
+    return wanted.join(answers, "repo_name", "left").where(due)
+
+
+def ghost_outcomes(hourly: DataFrame, lookups: DataFrame, first_date, last_date, at: timedelta, until,
+                   lookback_days: int = 7, min_stars: int = 30) -> DataFrame:
+    """What became of each date's ghosts: how many were looked up later, found then, or had only met an outage.
+
+    A date's ghosts are the popular names that ``ghost_candidates`` lists at ``at`` after
+    midnight, with complete hours only. An hour counts for several dates in a row, so
+    totals are kept for each such run of dates and then spread over it, in one pass.
+    """
+    day, first, last = timedelta(days=1), floor_day(first_date), floor_day(last_date)
+    to_next = day - timedelta(hours=at // timedelta(hours=1))
+    rows = in_range(hourly, first - timedelta(days=lookback_days), last + day)
+    runs = (rows.groupBy("repo_name", F.to_date(F.col("hour") + F.lit(to_next)).alias("since"),
+                         F.to_date(F.col("hour") + F.lit(lookback_days * day - at)).alias("to"))
+            .agg(F.sum("count").alias("stars")).where("since <= to"))
+    popular = (runs.select("repo_name", "stars", F.explode(F.sequence("since", "to")).alias("report_date"))
+               .where(F.col("report_date").between(F.lit(first.date()), F.lit(last.date())))
+               .groupBy("report_date", "repo_name").agg(F.sum("stars").alias("stars")).where(F.col("stars") >= min_stars))
+    clock = F.col("report_date").cast("timestamp") + F.lit(at)
+    known = lookups.where(is_lookupable("repo_name") & (F.col("looked_up_at") <= F.lit(to_utc(until))))
+    later, order = F.col("looked_up_at") > clock, F.struct("looked_up_at", "lookup_id")
+    latest = F.max_by(F.struct("status", "created_at"), F.when(~later, order))
+    found = F.coalesce(F.bool_or(later & F.col("created_at").isNotNull()), F.lit(False))
+    gone = F.coalesce(F.bool_or(later & (F.col("status") == "not_found")), F.lit(False))
+    ghosts = (popular.join(known, "repo_name", "left").groupBy("report_date", "repo_name")
+              .agg(latest.alias("latest"), found.alias("found"), gone.alias("gone"))
+              .where(F.col("latest.created_at").isNull()))
+    dates = hourly.sparkSession.range((last - first) // day + 1).select(
+        F.date_add(F.lit(first.date()), F.col("id").cast("int")).alias("report_date"))
+    outage = F.col("found") & (F.col("latest.status") == "error")
+    return (dates.join(ghosts, "report_date", "left").groupBy("report_date")
+            .agg(F.count("repo_name").alias("ghosts"), F.count_if(F.col("found") | F.col("gone")).alias("checked_later"),
+                 F.count_if("found").alias("found_later"), F.count_if(outage).alias("outages")))
+
+
 def vanished_repos(hourly: DataFrame, lookups: DataFrame, as_of, lookback_days: int = 7) -> DataFrame:
     """Names whose latest lookup finds nothing after an earlier success, with recent stars."""
     t = to_utc(as_of)

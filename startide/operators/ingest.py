@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startide.functions.columns import archive_label, hour_from_archive, variant_string
+from startide.functions.columns import archive_label, hour_from_archive, variant_integer, variant_string
 from startide.functions.time import bucket, floor_hour, to_utc
 from startide.schemas import EVENT_LINE
+from startide.session import work_root
 
 STAR_TYPE = "WatchEvent"
 
@@ -101,7 +102,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``is_object``: the line is one standard JSON object and nothing else. It is read as the
     first item of a list whose second is a known end, so text after the object can't hide.
     Where an object repeats a key, the last one counts. ``type``, ``repo_name``,
-    ``actor_login`` and ``event_id`` are set only where the JSON value is a string.
+    ``actor_login`` and ``event_id`` are set only where the JSON value is a string, ``repo_id``
+    only where it is a whole number.
     ``hour`` is the archive's hour from its file name, never the event's own time.
     """
     items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"id":"end"}]')), T.ArrayType(EVENT_LINE), JSON_OPTIONS)
@@ -115,6 +117,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         is_object.alias("is_object"),
         F.when(is_object, variant_string(F.col("_p.type"))).alias("type"),
         F.when(is_object, variant_string(F.col("_p.repo"), "$.name")).alias("repo_name"),
+        F.when(is_object, variant_integer(F.col("_p.repo"), "$.id")).alias("repo_id"),
         F.when(is_object, variant_string(F.col("_p.actor"), "$.login")).alias("actor_login"),
         F.when(is_object, variant_string(F.col("_p.id"))).alias("event_id"),
     )
@@ -210,6 +213,41 @@ def approx_distinct_stargazers(parsed: DataFrame, lg_config_k: int = 12) -> Data
                     F.hll_sketch_estimate("_sketch").alias("stargazers")))
 
 
+def stars_by_repo_id(parsed: DataFrame) -> DataFrame:
+    """Stars per permanent repository id, with the number of names it went by and the latest of them.
+
+    Stars without a name count too. The first aggregate, on id and name, leaves one row for
+    each name, so a hot repository is small before its names meet.
+    """
+    named = (parsed.where((F.col("type") == F.lit(STAR_TYPE)) & F.col("repo_id").isNotNull())
+             .groupBy("repo_id", F.nullif("repo_name", F.lit("")).alias("name"))
+             .agg(F.count("*").alias("stars"), F.max(F.struct("hour", "line_no")).alias("last")))
+    latest = F.max_by("name", F.when(F.col("name").isNotNull(), F.col("last")))
+    return named.groupBy("repo_id").agg(latest.alias("repo_name"), F.count("name").alias("names"),
+                                        F.sum("stars").alias("stars"))
+
+
+def one_off_stargazers(parsed: DataFrame) -> DataFrame:
+    """Per starred repository: its stargazers, and how many of them did nothing else in the archives.
+
+    An event is known by its id, so repeated lines are one event; a line without an id is an
+    event of its own. Whether an account has a single event follows from its lowest and
+    highest id, so no task holds an account's events.
+    """
+    work_root(parsed.sparkSession)
+    acts = (parsed.where(F.col("is_object") & (F.col("actor_login") != F.lit("")))
+            .groupBy("actor_login", F.when(is_star(), F.col("repo_name")).alias("starred"))
+            .agg(F.min("event_id").alias("first"), F.max("event_id").alias("last"),
+                 _flag_sum(F.col("event_id").isNull()).alias("unnumbered"))
+            .checkpoint(eager=True))
+    first, last, unnumbered = F.min("first"), F.max("last"), F.sum("unnumbered")
+    single = F.when(first.isNull(), unnumbered == 1).otherwise((first == last) & (unnumbered == 0))
+    accounts = acts.groupBy("actor_login").agg(single.alias("single"))
+    return (acts.where(F.col("starred").isNotNull()).select("actor_login", "starred").join(accounts, "actor_login")
+            .groupBy(F.col("starred").alias("repo_name"))
+            .agg(F.count("*").alias("stargazers"), _flag_sum(F.col("single")).alias("one_off")))
+
+
 def hour_spine(spark, as_of, hours_back: int = 24) -> DataFrame:
     """The last ``hours_back`` complete hours before ``as_of``'s hour, with archive labels."""
     h = to_utc(as_of).replace(minute=0, second=0, microsecond=0)

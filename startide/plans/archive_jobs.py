@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from startide.operators import ingest
 from startide.session import ensure_utc, fresh_dir
+from startide.sources import archives
 from startide.sources.tables import read_table
 
 
@@ -65,3 +66,25 @@ def distinct_stargazers(spark, tables):
 def approx_distinct_stargazers(spark, tables):
     """Stars and sketched distinct stargazers per repository and day."""
     return ingest.approx_distinct_stargazers(_parsed_usable(spark, tables))
+
+
+def stars_by_repo_id(spark, tables):
+    """Stars per permanent repository id, under the latest name."""
+    return ingest.stars_by_repo_id(_parsed_usable(spark, tables))
+
+
+def one_off_stargazers(spark, tables):
+    """How many of each repository's stargazers did nothing else."""
+    return ingest.one_off_stargazers(_parsed_usable(spark, tables))
+
+
+def count_archive_files(spark: SparkSession, folder: str, outcomes_out: str | None = None) -> DataFrame:
+    """Star counts per hour and repository from a folder of raw archives.
+
+    A damaged file adds nothing. Each file's outcome is written to ``outcomes_out``, or to a
+    fresh folder under the session's work folder.
+    """
+    ensure_utc(spark)
+    target = outcomes_out or fresh_dir(spark, "archive-outcomes")
+    archives.file_outcomes(spark, folder).write.mode("overwrite").parquet(target)
+    return ingest.hourly_counts(ingest.parse_lines(archives.read_whole_files(spark, spark.read.parquet(target))))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from startide.operators import enrich, trending
+from startide.functions.time import floor_day, to_utc
+from startide.operators import calls, enrich, trending
+from startide.operators.trends import threshold_totals
 from startide.plans.defaults import AS_OF, HOURS_BACK, SUMMARY_TOP_N, TRENDING_N
-from startide.session import ensure_utc
+from startide.session import ensure_utc, work_root
 from startide.sources.tables import read_table
 
 
@@ -69,3 +72,28 @@ def summarize_repos(spark, tables, as_of=AS_OF):
     """The first successful summary along the model chain, per candidate."""
     return enrich.summarize_from_replies(summary_candidates(spark, tables, as_of),
                                          _t(spark, tables, "model_chain"), _t(spark, tables, "model_replies"))
+
+
+def refresh_lookups(spark, tables, as_of=AS_OF, max_age_days=7, client=None, out=None):
+    """Trending names and ghost candidates that are due for a lookup.
+
+    With a ``client`` (see ``calls.lookup_with_client``) each is looked up once, and every
+    outcome, failures too, is appended to the lookup table ``out``.
+    """
+    popular = threshold_totals(_t(spark, tables, "hour_store"), as_of).select("repo_name")
+    names = _trending(spark, tables, as_of).select("repo_name").union(popular)
+    due = enrich.due_lookups(names, _t(spark, tables, "repo_lookups"), as_of, max_age_days)
+    if client is not None:
+        work_root(spark)
+        due = due.checkpoint(eager=True)  # the appended rows must not change what was due
+        at = F.lit(to_utc(as_of))
+        calls.lookup_with_client(due, client).select(
+            F.xxhash64("repo_name", at).alias("lookup_id"), "repo_name", at.alias("looked_up_at"),
+            "status", "created_at", "stargazer_count").write.mode("append").parquet(out)
+    return due
+
+
+def ghost_outcomes(spark, tables, first_date="2025-02-15", last_date="2025-03-09", as_of=AS_OF):
+    """How many of each past date's ghosts were found again by ``as_of``."""
+    return enrich.ghost_outcomes(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"),
+                                 first_date, last_date, to_utc(as_of) - floor_day(as_of), as_of)

@@ -149,3 +149,11 @@ def hourly_retention(spark, tables, as_of=AS_OF, keep_days=KEEP_DAYS):
     old = expired_hours(store.read_store(spark, path), as_of, keep_days).checkpoint(eager=True)
     store.drop_hours(spark, path, collect_times(old, "hour"))
     return old
+
+
+def import_hour_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take a flat store over into one partitioned by day and hour, and read that back; a rerun replaces the same hours."""
+    ensure_utc(spark)
+    path = out or fresh_dir(spark, "imported-hours")
+    store.write_hours(store.read_hour_files(spark, folder), path)
+    return _read_back(spark, path)

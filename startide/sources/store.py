@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from startide.functions.columns import HOUR_LABEL_FORMAT
 from startide.schemas import HOURLY, HOURLY_PARTITIONED
 
 PARTITION_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
@@ -42,6 +43,18 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
+def read_hour_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``hour, repo_name, count`` of a flat store: one Parquet file an hour, named ``yyyy-MM-dd-H.parquet``.
+
+    The hour comes from the file name alone, zero-padded or not. Other files add no rows.
+    """
+    files = (spark.read.schema("repo_name string, count long")
+             .option("pathGlobFilter", "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]-*.parquet").parquet(folder))
+    label = F.regexp_extract("_metadata.file_name", r"^(\d{4}-\d{2}-\d{2}-\d{1,2})\.parquet$", 1)
+    hour = F.try_to_timestamp(F.nullif(label, F.lit("")), F.lit(HOUR_LABEL_FORMAT))
+    return files.select(hour.alias("hour"), "repo_name", "count").where(F.col("hour").isNotNull())
+
+
 def with_partitions(hourly: DataFrame) -> DataFrame:
     return hourly.select("hour", "repo_name", "count",
                          F.to_date("hour").alias("day"), F.hour("hour").alias("hr"))
@@ -78,9 +91,9 @@ def write_fetch_status(status: DataFrame, path: str, run_at) -> None:
     status.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}-fetch-status/run_at={run_at:%Y-%m-%dT%H%M%S}")
 
 
-def stored_hour_list(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct stored hours."""
-    return read_store(spark, path).select("hour").distinct()
+def stored_hour_list(spark: SparkSession, path: str, days: list) -> DataFrame:
+    """The distinct stored hours of the given days; only those days' folders are read."""
+    return read_store(spark, path).where(F.col("day").isin(days)).select("hour").distinct()
 
 
 def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startide.functions.time import in_range, max_time, to_utc
+from startide.functions.time import collect_times, in_range, max_time, to_utc
 from startide.operators import ingest
 from startide.operators.trends import ranked_top, window_hours
 from startide.schemas import ARCHIVE_LINES
@@ -71,8 +71,10 @@ class ArchiveBoard:
         new_hours = latest.select("hour", "fetch_id", "attempted_at")
         # A later usable attempt of an hour replaces the staged one, never adds to it.
         keep_old = hours_old.join(new_hours.select("hour"), "hour", "left_anti")
-        stored = store.stored_hour_list(spark, self.store_path)
-        hours_all = keep_old.unionByName(new_hours).join(stored, "hour", "left_anti")
+        hours_open = keep_old.unionByName(new_hours).checkpoint(eager=True)
+        days = sorted({h.date() for h in collect_times(hours_open, "hour")})
+        stored = store.stored_hour_list(spark, self.store_path, days)
+        hours_all = hours_open.join(stored, "hour", "left_anti")
         rows_all = (staged_old.join(keep_old.select("fetch_id"), "fetch_id", "left_semi")
                     .unionByName(counts.join(latest.select("fetch_id", "attempted_at"), "fetch_id")
                                  .select(*STAGED.fieldNames()))
@@ -97,14 +99,15 @@ class ArchiveBoard:
     def staged(self) -> DataFrame:
         return state.read_version(self.spark, self.table("staging"), None, STAGED)
 
-    def hourly(self) -> DataFrame:
-        """Store plus staged hours: every counted hour so far."""
-        return (store.read_store(self.spark, self.store_path).select("hour", "repo_name", "count")
-                .unionByName(self.staged().select("hour", "repo_name", "count")))
+    def hourly(self, since, until) -> DataFrame:
+        """Store plus staged hours: every counted hour in ``[since, until)``."""
+        stored, staged = store.read_store(self.spark, self.store_path), self.staged()
+        return (in_range(stored, since, until).select("hour", "repo_name", "count")
+                .unionByName(in_range(staged, since, until).select("hour", "repo_name", "count")))
 
     def board_at(self, as_of) -> DataFrame:
         lo, hi = window_hours(as_of, self.hours_back)
-        totals = in_range(self.hourly(), lo, hi).groupBy("repo_name").agg(F.sum("count").alias("star_count"))
+        totals = self.hourly(lo, hi).groupBy("repo_name").agg(F.sum("count").alias("star_count"))
         return ranked_top(totals, "star_count", self.n).select("repo_name", "star_count", "rank")
 
     def promote(self, as_of) -> None:

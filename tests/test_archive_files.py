@@ -4,7 +4,11 @@ import gzip
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from startide.operators import ingest
+from startide.plans import archive_jobs, ingest_jobs
 from startide.sources.archives import read_archive_files
 
 
@@ -24,3 +28,29 @@ def test_counts_from_gzip_files(spark):
     parsed = ingest.parse_lines(read_archive_files(spark, folder))
     got = {(r.hour.hour, r.repo_name): r["count"] for r in ingest.hourly_counts(parsed).collect()}
     assert got == {(5, "a/x"): 2, (5, "A/x"): 1, (5, "b/y"): 1}
+
+
+def test_damaged_files_are_recorded_and_add_nothing(spark):
+    folder, outcomes = tempfile.mkdtemp(prefix="archives-"), tempfile.mkdtemp(prefix="outcomes-")
+    # Bodies made up for the test: whole, cut off, no gzip at all, without a byte, and of no hour.
+    body = gzip.compress(b'{"type":"WatchEvent","repo":{"name":" a/x"}}\n' * 5000)
+    files = {"2024-01-15-5": body, "2024-01-15-6": body[:-9], "2024-01-15-7": b"none", "2024-01-15-8": b"", "notes": body}
+    for name, data in files.items():
+        with open(os.path.join(folder, f"{name}.json.gz"), "wb") as f:
+            f.write(data)
+    got = [(r.hour.hour, r.repo_name, r["count"]) for r in archive_jobs.count_archive_files(spark, folder, outcomes).collect()]
+    assert got == [(5, " a/x", 5000)]
+    assert {r.archive[11:-8]: r.outcome for r in spark.read.parquet(outcomes).collect()} == {
+        "5": "read", "6": "damaged", "7": "damaged", "8": "damaged"}
+    assert archive_jobs.count_archive_files(spark, tempfile.mkdtemp(prefix="archives-")).count() == 0
+
+
+def test_flat_hour_files_are_taken_over(spark):
+    folder, out = tempfile.mkdtemp(prefix="hours-"), tempfile.mkdtemp(prefix="store-")
+    for name, count in {"2025-03-05-5": 1, "2025-03-05-06": 2, "2025-13-05-7": 3, "notes": 4}.items():
+        pq.write_table(pa.table({"repo_name": [" a/x"], "count": [count]}), os.path.join(folder, f"{name}.parquet"))
+    for _ in range(2):
+        got = ingest_jobs.import_hour_files(spark, folder, out)
+        assert {(r.hour.hour, r.repo_name, r["count"]) for r in got.collect()} == {(5, " a/x", 1), (6, " a/x", 2)}
+        assert got.count() == 2
+    assert ingest_jobs.import_hour_files(spark, tempfile.mkdtemp(prefix="hours-")).count() == 0
