@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from startide.functions.time import floor_day, to_utc
-from startide.operators import calls, enrich, trending
-from startide.operators.trends import threshold_totals
+from startide.operators import calls, enrich, trending, trends
 from startide.plans.defaults import AS_OF, HOURS_BACK, SUMMARY_TOP_N, TRENDING_N
 from startide.session import ensure_utc, work_root
 from startide.sources.tables import read_table
@@ -80,7 +79,7 @@ def refresh_lookups(spark, tables, as_of=AS_OF, max_age_days=7, client=None, out
     With a ``client`` (see ``calls.lookup_with_client``) each is looked up once, and every
     outcome, failures too, is appended to the lookup table ``out``.
     """
-    popular = threshold_totals(_t(spark, tables, "hour_store"), as_of).select("repo_name")
+    popular = trends.threshold_totals(_t(spark, tables, "hour_store"), as_of).select("repo_name")
     names = _trending(spark, tables, as_of).select("repo_name").union(popular)
     due = enrich.due_lookups(names, _t(spark, tables, "repo_lookups"), as_of, max_age_days)
     if client is not None:

@@ -48,6 +48,7 @@ class ArchiveBoard:
                  lag_hours: int = 2, hours_back: int = 24, n: int = 1000):
         self.spark, self.store_path, self.root = spark, store_path, root.rstrip("/")
         self.fetches, self.lag, self.hours_back, self.n = fetches, lag_hours, hours_back, n
+        self.versions = state.Versions(spark)
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,11 +91,11 @@ class ArchiveBoard:
             if not promote.isEmpty():
                 store.write_hours(promote.select("hour", "repo_name", "count"), self.store_path)
             rows, hours = rows.where(~final), hours.where(~final)
-        state.write_epoch(rows, self.table("staging"), epoch)
-        state.write_epoch(hours, self.table("staging_hours"), epoch)
-        state.write_epoch(spark.createDataFrame([(clock,)], CLOCK), self.table("clock"), epoch)
+        self.versions.write(rows, self.table("staging"), epoch)
+        self.versions.write(hours, self.table("staging_hours"), epoch)
+        self.versions.write(spark.createDataFrame([(clock,)], CLOCK), self.table("clock"), epoch)
         if clock is not None:
-            state.write_epoch(self.board_at(clock), self.table("board"), epoch)
+            self.versions.write(self.board_at(clock), self.table("board"), epoch)
 
     def staged(self) -> DataFrame:
         return state.read_version(self.spark, self.table("staging"), None, STAGED)

@@ -77,7 +77,7 @@ class FeedCounts:
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1),
                  distinct_events: bool = False, board_n: int | None = None):
         self.spark, self.root, self.lateness, self.distinct = spark, root.rstrip("/"), lateness, distinct_events
-        self.board_n = board_n
+        self.board_n, self.versions = board_n, state.Versions(spark)
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -111,14 +111,14 @@ class FeedCounts:
         closed = (F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= cut if cut is not None else F.lit(False)
         merged = merged.checkpoint(eager=True)
         state.write_epoch(merged.where(closed), self.table("emitted"), epoch)
-        state.write_epoch(merged.where(~closed), self.table("open"), epoch)
+        self.versions.write(merged.where(~closed), self.table("open"), epoch)
         state.write_epoch(late, self.table("late"), epoch)
         if self.distinct:
-            state.write_epoch(seen_all.where(~closed), self.table("seen"), epoch)
-        state.write_epoch(spark.createDataFrame([(new_max,)], CLOCK), self.table("clock"), epoch)
+            self.versions.write(seen_all.where(~closed), self.table("seen"), epoch)
+        self.versions.write(spark.createDataFrame([(new_max,)], CLOCK), self.table("clock"), epoch)
         if self.board_n and new_max is not None:
             # The board as of this batch: the day of hours before the clock's hour.
-            state.write_epoch(sliding_board(self.counts(), new_max, 24, self.board_n), self.table("board"), epoch)
+            self.versions.write(sliding_board(self.counts(), new_max, 24, self.board_n), self.table("board"), epoch)
 
     def emitted(self) -> DataFrame:
         return state.read_all(self.spark, self.table("emitted"), COUNTS)

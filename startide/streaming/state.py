@@ -37,6 +37,24 @@ def write_epoch(df: DataFrame, table: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
 
 
+class Versions:
+    """Writes versions of state tables, and removes those this run wrote before the last two.
+
+    A replayed batch reads the version before its own, so two are enough.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.written = spark, {}
+
+    def write(self, df: DataFrame, table: str, epoch: int) -> None:
+        write_epoch(df, table, epoch)
+        own = self.written.setdefault(table, [])
+        own.append(epoch)
+        while len(own) > 2:
+            fs, old = _fs(self.spark, f"{table}/epoch={own.pop(0)}")
+            fs.delete(old, True)
+
+
 def read_version(spark: SparkSession, table: str, before: int | None, schema) -> DataFrame:
     """The newest version written before epoch ``before`` (any epoch when None); empty if none."""
     found = [e for e in epochs(spark, table) if before is None or e < before]
