@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256, "<|im_start|>": 50257, "<|im_end|>": 50258}  # the last two are not in the vocabulary
+LONG = 500_000  # characters; the pattern runs out of stack in runs of white space of about twice that
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[^\S\x1c-\x1f]|<\|endoftext\|>|\Z)")
 
 
 class Encoder:
@@ -20,8 +23,19 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks,
                                           special_tokens=SPECIAL)
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
+        if len(text) < LONG:
+            return self._encode(text)
+        # The pattern takes a run of white space as one piece, but for its last character before other text.
+        done, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            done += self._encode(text[at:run.start()]), self.spaces.encode_to_numpy(run[0]).tobytes()
+            at = run.end()
+        return b"".join([*done, self._encode(text[at:])])
+
+    def _encode(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text, allowed_special={"<|endoftext|>"}, disallowed_special=()).tobytes()
 
     def mark(self, name: str) -> bytes:

@@ -2,6 +2,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from startide.llm import packing
+from startide.llm.tokens import encoder
 
 
 def test_every_id_is_in_exactly_one_piece(docs, no_docs, tokenizer_dir):
@@ -34,3 +35,10 @@ def test_sequences_are_gapless_and_nearly_full(docs):
     assert padding < 1024 and padding < 0.02 * total
     assert all(len(set(w)) == 1 and sum(w) <= packing.STEP_TOKENS for w in steps.values())
     assert sum(sum(w) < packing.STEP_TOKENS for w in steps.values()) <= len(packing.TIERS)
+
+
+def test_long_white_space_is_encoded_like_short(tokenizer_dir):
+    plain, space = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), " \n\u3000" * 400_000
+    for text in ("a" + space + "b  c", "a " + space, space + "<|endoftext|> b" + space[:20_000] + "\x1cd"):
+        ids = np.frombuffer(encoder(tokenizer_dir).encode(text), "<u4")
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
