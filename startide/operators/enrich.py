@@ -97,13 +97,12 @@ def due_lookups(names: DataFrame, lookups: DataFrame, as_of, max_age_days: int =
     return wanted.join(answers, "repo_name", "left").where(due)
 
 
-def ghost_outcomes(hourly: DataFrame, lookups: DataFrame, first_date, last_date, at: timedelta, until,
-                   lookback_days: int = 7, min_stars: int = 30) -> DataFrame:
-    """What became of each date's ghosts: how many were looked up later, found then, or had only met an outage.
+def popular_by_date(hourly: DataFrame, first_date, last_date, at: timedelta, lookback_days: int = 7,
+                    min_stars: int = 30) -> DataFrame:
+    """``threshold_totals`` of every date at ``at`` after midnight, over complete hours: (report_date, repo_name, stars).
 
-    A date's ghosts are the popular names that ``ghost_candidates`` lists at ``at`` after
-    midnight, with complete hours only. An hour counts for several dates in a row, so
-    totals are kept for each such run of dates and then spread over it, in one pass.
+    An hour counts for several dates in a row, so totals are kept for each such run of
+    dates and then spread over it, in one pass.
     """
     day, first, last = timedelta(days=1), floor_day(first_date), floor_day(last_date)
     to_next = day - timedelta(hours=at // timedelta(hours=1))
@@ -111,9 +110,31 @@ def ghost_outcomes(hourly: DataFrame, lookups: DataFrame, first_date, last_date,
     runs = (rows.groupBy("repo_name", F.to_date(F.col("hour") + F.lit(to_next)).alias("since"),
                          F.to_date(F.col("hour") + F.lit(lookback_days * day - at)).alias("to"))
             .agg(F.sum("count").alias("stars")).where("since <= to"))
-    popular = (runs.select("repo_name", "stars", F.explode(F.sequence("since", "to")).alias("report_date"))
-               .where(F.col("report_date").between(F.lit(first.date()), F.lit(last.date())))
-               .groupBy("report_date", "repo_name").agg(F.sum("stars").alias("stars")).where(F.col("stars") >= min_stars))
+    return (runs.select("repo_name", "stars", F.explode(F.sequence("since", "to")).alias("report_date"))
+            .where(F.col("report_date").between(F.lit(first.date()), F.lit(last.date())))
+            .groupBy("report_date", "repo_name").agg(F.sum("stars").alias("stars")).where(F.col("stars") >= min_stars))
+
+
+def ghosts_by_date(hourly: DataFrame, lookups: DataFrame, first_date, last_date, at: timedelta,
+                   lookback_days: int = 7, min_stars: int = 30) -> DataFrame:
+    """``ghost_candidates`` of every date at ``at`` after midnight: (report_date, repo_name, stars)."""
+    popular = popular_by_date(hourly, first_date, last_date, at, lookback_days, min_stars)
+    clock = F.col("report_date").cast("timestamp") + F.lit(at)
+    known = lookups.where(is_lookupable("repo_name") & (F.col("looked_up_at") <= F.lit(floor_day(last_date) + at)))
+    latest = F.max_by("created_at", F.when(F.col("looked_up_at") <= clock, F.struct("looked_up_at", "lookup_id")))
+    return (popular.join(known, "repo_name", "left").groupBy("report_date", "repo_name", "stars")
+            .agg(latest.alias("created_at")).where("created_at IS NULL").drop("created_at"))
+
+
+def ghost_outcomes(hourly: DataFrame, lookups: DataFrame, first_date, last_date, at: timedelta, until,
+                   lookback_days: int = 7, min_stars: int = 30) -> DataFrame:
+    """What became of each date's ghosts: how many were looked up later, found then, or had only met an outage.
+
+    A date's ghosts are the popular names that ``ghost_candidates`` lists at ``at`` after
+    midnight, with complete hours only.
+    """
+    first, last = floor_day(first_date), floor_day(last_date)
+    popular = popular_by_date(hourly, first, last, at, lookback_days, min_stars)
     clock = F.col("report_date").cast("timestamp") + F.lit(at)
     known = lookups.where(is_lookupable("repo_name") & (F.col("looked_up_at") <= F.lit(to_utc(until))))
     later, order = F.col("looked_up_at") > clock, F.struct("looked_up_at", "lookup_id")
@@ -123,7 +144,7 @@ def ghost_outcomes(hourly: DataFrame, lookups: DataFrame, first_date, last_date,
     ghosts = (popular.join(known, "repo_name", "left").groupBy("report_date", "repo_name")
               .agg(latest.alias("latest"), found.alias("found"), gone.alias("gone"))
               .where(F.col("latest.created_at").isNull()))
-    dates = hourly.sparkSession.range((last - first) // day + 1).select(
+    dates = hourly.sparkSession.range((last - first).days + 1).select(
         F.date_add(F.lit(first.date()), F.col("id").cast("int")).alias("report_date"))
     outage = F.col("found") & (F.col("latest.status") == "error")
     return (dates.join(ghosts, "report_date", "left").groupBy("report_date")

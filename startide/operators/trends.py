@@ -147,13 +147,16 @@ def hot_days(hourly: DataFrame, as_of, daily_threshold: int = 50, lookback_days:
     it (gaps and islands with one running sum).
     """
     d = floor_day(as_of)
-    days = daily_totals(in_range(hourly, d - timedelta(days=lookback_days), d))
+    return _hot_runs(daily_totals(in_range(hourly, d - timedelta(days=lookback_days), d)), ["repo_name"], daily_threshold)
+
+
+def _hot_runs(days: DataFrame, keys: list[str], daily_threshold: int) -> DataFrame:
+    """Flag hot days among the daily totals of each of ``keys``, with the start of their run."""
     days = days.withColumn("hot", F.col("daily_stars") >= F.lit(daily_threshold))
-    upto = (Window.partitionBy("repo_name").orderBy("day")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = days.withColumn("grp", F.sum(F.when(~F.col("hot"), 1).otherwise(0)).over(upto))
-    run = Window.partitionBy("repo_name", "grp")
-    return days.select("repo_name", "day", "daily_stars", "hot",
+    run = Window.partitionBy(*keys, "grp")
+    return days.select(*keys, "day", "daily_stars", "hot",
                        F.when(F.col("hot"), F.min(F.when(F.col("hot"), F.col("day"))).over(run))
                        .alias("run_start"))
 
@@ -177,12 +180,51 @@ def fast_growing(hourly: DataFrame, as_of, streak_days: int = 3, daily_threshold
         key = F.unix_date(F.to_date("day")) - seq
     else:
         raise ValueError(f"gaps must be 'observed' or 'calendar', not {gaps!r}")
-    return (hot.withColumn("run", key)
-            .groupBy("repo_name", "run")
+    return _streaks(hot.withColumn("run", key), ["repo_name"], streak_days)
+
+
+def _streaks(hot: DataFrame, keys: list[str], streak_days: int) -> DataFrame:
+    """Runs of at least ``streak_days`` hot days, from hot days with their ``run``."""
+    return (hot.groupBy(*keys, "run")
             .agg(F.count("*").alias("streak_len"), F.sum("daily_stars").alias("streak_stars"),
                  F.min("day").alias("streak_start"), F.max("day").alias("streak_end"))
             .where(F.col("streak_len") >= F.lit(streak_days))
-            .select("repo_name", "streak_len", "streak_stars", "streak_start", "streak_end"))
+            .select(*keys, "streak_len", "streak_stars", "streak_start", "streak_end"))
+
+
+def by_report_date(hourly: DataFrame, first_date, last_date, at: timedelta, lookback_days: int = 14) -> DataFrame:
+    """Daily totals, once for every report date that looks back on them.
+
+    Columns: report_date, repo_name, day, back (days before the report date) and
+    daily_stars. The report date's own total has only the hours complete at ``at`` after midnight.
+    """
+    first, last = floor_day(first_date), floor_day(last_date)
+    rows = in_range(hourly, first - timedelta(days=lookback_days), last + timedelta(days=1))
+    seen = F.hour("hour") < at // timedelta(hours=1)
+    days = (rows.groupBy("repo_name", bucket("hour", "day").alias("day"))
+            .agg(F.sum("count").alias("whole"), F.sum(F.when(seen, F.col("count"))).alias("seen")))
+    each = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("back"))
+    return (each.select(F.date_add(F.to_date("day"), F.col("back")).alias("report_date"), "repo_name", "day", "back",
+                        F.when(F.col("back") == 0, F.col("seen")).otherwise(F.col("whole")).alias("daily_stars"))
+            .where(F.col("report_date").between(F.lit(first.date()), F.lit(last.date())) & F.col("daily_stars").isNotNull()))
+
+
+def acceleration_by_date(dated: DataFrame, min_today: int = 20) -> DataFrame:
+    """``acceleration`` of every report date, from ``by_report_date``: (report_date, repo_name, today_stars, accel)."""
+    today = F.col("back") == 0
+    sums = (dated.where("back <= 7").groupBy("report_date", "repo_name")
+            .agg(F.sum(F.when(today, F.col("daily_stars"))).alias("today_stars"),
+                 F.coalesce(F.sum(F.when(~today, F.col("daily_stars"))), F.lit(0)).alias("week_stars")))
+    return sums.where(F.col("today_stars") >= min_today).select(
+        "report_date", "repo_name", "today_stars",
+        (F.col("today_stars") / (F.col("week_stars") / F.lit(WEEK_DAYS) + F.lit(1.0))).alias("accel"))
+
+
+def fast_growing_by_date(dated: DataFrame, streak_days: int = 3, daily_threshold: int = 50) -> DataFrame:
+    """``fast_growing`` of every report date over observed days, from ``by_report_date``."""
+    keys = ["report_date", "repo_name"]
+    hot = _hot_runs(dated.where("back > 0"), keys, daily_threshold).where("hot")
+    return _streaks(hot.withColumnRenamed("run_start", "run"), keys, streak_days)
 
 
 def star_curves(hourly: DataFrame, since, until, freq: str = "day") -> DataFrame:
@@ -257,6 +299,11 @@ def window_hours(as_of, hours_back: int = 24):
     return h - timedelta(hours=hours_back), h
 
 
+def first_positions(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in a total order, with their 1-based ``position``."""
+    return df.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
 def positions(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``position`` in a total order without moving every row to one task.
 

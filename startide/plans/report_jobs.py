@@ -44,24 +44,17 @@ def daily_boards(spark, tables, as_of=AS_OF, out=None):
 
 def report_digest(spark, tables, as_of=AS_OF):
     """The first ten rows of each board for the daily report."""
-    parts = boards_op.boards(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"), as_of)
+    parts = boards_op.boards(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"), as_of, limit=10)
     return boards_op.digest(boards_op.combined(parts))
 
 
 def boards_replay(spark, tables, first_date="2025-02-15", last_date="2025-03-10", at="21:30:00", out=None):
     """The daily boards of every report date, as each day's run would have seen the store."""
-    hourly, lookups = _t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups")
-    day, last = floor_day(first_date), floor_day(last_date)
-    stacked = None
-    while day <= last:
-        as_of = to_utc(f"{day.date().isoformat()} {at}")
-        parts = boards_op.boards(boards_op.as_seen_at(hourly, as_of), lookups, as_of)
-        rows = boards_op.combined(parts).withColumn("report_date", F.lit(day.date()))
-        stacked = rows if stacked is None else stacked.unionByName(rows)
-        day += timedelta(days=1)
+    hours, minutes, seconds = map(int, at.split(":"))
+    rows = boards_op.replay(_t(spark, tables, "hour_store"), _t(spark, tables, "repo_lookups"), first_date, last_date,
+                            timedelta(hours=hours, minutes=minutes, seconds=seconds))
     target = out or fresh_dir(spark, "boards-replay")
-    (stacked.repartition("report_date").write.mode("overwrite")
-     .partitionBy("report_date").parquet(target))
+    rows.write.mode("overwrite").partitionBy("report_date").parquet(target)
     return (spark.read.parquet(target)
             .select(F.col("report_date").cast("date").alias("report_date"), "board", "position",
                     "repo_name", "score", "stars"))
