@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startide.functions.time import in_range, max_time
+from startide.functions.time import floor_hour, in_range, max_time
 from startide.operators.trends import ranked_top, window_hours
 from startide.schemas import STAR_FEED
 from startide.streaming import state
@@ -38,6 +38,9 @@ LATE = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ts"
                      T.StructField("repo_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
                      T.StructField("watermark", T.TimestampType())])
 CLOCK = T.StructType([T.StructField("max_ts", T.TimestampType())])
+BOARDS = T.StructType([T.StructField("until", T.TimestampType()), T.StructField("repo_name", T.StringType()),
+                       T.StructField("star_count", T.LongType()), T.StructField("rank", T.IntegerType())])
+BOARD_HOURS = 24
 
 
 def named(feed: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ class FeedCounts:
 
     Tables: ``emitted`` (closed windows), ``open`` (state), ``late`` (dropped rows),
     ``clock`` (latest event time), and with ``distinct_events`` also ``seen`` (event ids
-    of open windows).
+    of open windows). With ``board_n`` also ``boards``, the top list of the day up to each
+    hour that closed, and ``recent``, the closed windows that later boards need.
     """
 
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1),
@@ -117,8 +121,23 @@ class FeedCounts:
             self.versions.write(seen_all.where(~closed), self.table("seen"), epoch)
         self.versions.write(spark.createDataFrame([(new_max,)], CLOCK), self.table("clock"), epoch)
         if self.board_n and new_max is not None:
-            # The board as of this batch: the day of hours before the clock's hour.
-            self.versions.write(sliding_board(self.counts(), new_max, 24, self.board_n), self.table("board"), epoch)
+            self._write_boards(merged.where(closed), prior_max, new_max, epoch)
+
+    def _write_boards(self, closed: DataFrame, prior_max, new_max, epoch: int) -> None:
+        """A board for each hour that closed in this batch; its windows never change again."""
+        upto = floor_hour(new_max - self.lateness)
+        recent = state.read_version(self.spark, self.table("recent"), epoch, COUNTS).unionByName(closed)
+        until = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BOARD_HOURS)),
+                                      lambda h: F.col("hour") + F.make_dt_interval(hours=h)))
+        each = recent.select("repo_name", "count", until.alias("until")).where(F.col("until") <= F.lit(upto))
+        if prior_max is not None:
+            each = each.where(F.col("until") > F.lit(floor_hour(prior_max - self.lateness)))
+        totals = each.groupBy("until", "repo_name").agg(F.sum("count").alias("star_count"))
+        best = Window.partitionBy("until").orderBy(F.col("star_count").desc(), "repo_name")
+        state.write_epoch(totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= self.board_n),
+                          self.table("boards"), epoch)
+        self.versions.write(recent.where(F.col("hour") >= F.lit(upto - timedelta(hours=BOARD_HOURS))),
+                            self.table("recent"), epoch)
 
     def emitted(self) -> DataFrame:
         return state.read_all(self.spark, self.table("emitted"), COUNTS)
@@ -133,11 +152,14 @@ class FeedCounts:
     def late_rows(self) -> DataFrame:
         return state.read_all(self.spark, self.table("late"), LATE)
 
-    def board(self) -> DataFrame:
-        """The board written by the latest batch."""
-        schema = T.StructType([T.StructField("repo_name", T.StringType()),
-                               T.StructField("star_count", T.LongType()), T.StructField("rank", T.IntegerType())])
-        return state.read_version(self.spark, self.table("board"), None, schema)
+    def board(self, as_of) -> DataFrame:
+        """The top list of the day before ``as_of``'s hour: as written if that hour is closed, else as it stands."""
+        until, latest = floor_hour(as_of), max_time(state.read_version(self.spark, self.table("clock"), None, CLOCK), "max_ts")
+        if latest is not None and until <= latest - self.lateness:
+            written = state.read_all(self.spark, self.table("boards"), BOARDS)
+            return written.where(F.col("until") == F.lit(until)).select("repo_name", "star_count", "rank")
+        recent = state.read_version(self.spark, self.table("recent"), None, COUNTS)
+        return sliding_board(recent.unionByName(self.open_windows()), as_of, BOARD_HOURS, self.board_n)
 
 
 def feed_source(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
