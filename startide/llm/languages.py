@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startide.llm.columns import documents, fold, sampled, whole_text
+from startide.llm.columns import documents, fold, saved, whole_text
 
 UNKNOWN = "und"
 LONGEST = 4  # letters in the longest group tried for an unseen word
@@ -48,25 +48,24 @@ class Frequencies:
         return tuple(found) or (0,)
 
 
-def learn(labelled: DataFrame, sample_rows: int = 5000, min_share: float = 2e-5) -> Frequencies:
-    """Count words and letter groups by language over labelled rows (doc_id, text, lang).
+def learn(labelled: DataFrame, min_share: float = 2e-5) -> Frequencies:
+    """Count words and letter groups by language over all labelled rows (text, lang).
 
-    Fits on about ``sample_rows`` rows at most. A piece is known if it makes up ``min_share``
+    So a language is learned however rare it is. A piece is known if it makes up ``min_share``
     of its language's words (or groups of its length), so a language has at most
     ``1 / min_share`` pieces of each kind, whatever the corpus size.
     """
-    rows = sampled(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang"),
-                   sample_rows)
-    words = (rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-             .select("lang", F.concat(F.lit("^"), "word", F.lit("$")).alias("word"), "count"))
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    words = saved(rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+                  .select("lang", F.concat(F.lit("^"), "word", F.lit("$")).alias("word"), "count"))
     lengths = F.sequence(F.lit(1), F.lit(LONGEST))
     starts = F.expr("transform(sequence(1, greatest(length(word) - size + 1, 1)), i -> substring(word, i, size))")
     groups = (words.withColumn("size", F.explode(lengths)).where("size <= length(word)")
               .select("lang", "size", "count", F.explode(starts).alias("piece")).where("piece NOT IN ('^', '$')"))
-    pieces = (words.select("lang", F.lit(0).alias("size"), "count", F.col("word").alias("piece")).union(
+    pieces = saved(words.select("lang", F.lit(0).alias("size"), "count", F.col("word").alias("piece")).union(
         groups.select("lang", "size", "count", "piece")).groupBy("lang", "size", "piece").agg(F.sum("count").alias("n")))
     totals = pieces.groupBy("lang", "size").agg(F.sum("n").alias("total"))
-    common = (pieces.join(totals, ["lang", "size"]).withColumn("share", F.col("n") / F.col("total"))
+    common = (pieces.join(F.broadcast(totals), ["lang", "size"]).withColumn("share", F.col("n") / F.col("total"))
               .where(F.col("share") >= min_share).select("lang", "size", "piece", "share").toPandas())
     languages = sorted(common["lang"].unique())
     known: tuple[dict, dict] = {}, {}

@@ -27,3 +27,11 @@ def test_keeping_and_nothing_learned(docs, no_docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= set(range(60))
     assert languages.keep_identified(no_docs).count() == 0
     assert {r.lang_pred for r in languages.identify(docs, languages.learn(no_docs)).collect()} == {"und"}
+
+
+def test_a_very_rare_language_is_learned(spark):
+    common = spark.range(30_000).selectExpr("id AS doc_id", "concat('thing thick ', id % 7) AS text", "if(id % 2 = 0, 'en', 'xx') AS lang")
+    rare = spark.createDataFrame([(30_000, "ありがとう ございます", "ja")], "doc_id long, text string, lang string")
+    found = languages.identify(rare, languages.learn(common.union(rare))).first()
+    assert found.lang_pred == "ja" and found.score > 0.9
+    assert languages.keep_identified(common.union(rare)).where("lang = 'ja'").count() == 1
