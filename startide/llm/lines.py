@@ -50,13 +50,12 @@ def measures(text: Column) -> list[Column]:
             repeated_words(words).alias("n_repeat_words")]
 
 
-def judge(docs: DataFrame, host: str = "source", most_share: float = 0.05, least_docs: int = 10,
-          least_left: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", most_docs: int = 10, least_left: float = 0.5) -> DataFrame:
     """Measures and verdict of every document: (doc_id, n_words, ..., base_failed, line_chars, removed_chars, kept).
 
     Lines are compared in lower case with single spaces. A line counts once for each
-    different text of a host. Lines in more than ``most_share`` of a host's texts, and in
-    more than ``least_docs``, are removed; a document is depleted, and not kept, if less than
+    different text of a host. Lines in more than ``most_docs`` of a host's texts are removed,
+    however many texts the host has; a document is depleted, and not kept, if less than
     ``least_left`` of its characters in lines remains. Texts of under 10 words, and those
     with over a fifth of their words repeated, fail before that. A null text has no words; a
     null host is a host.
@@ -68,10 +67,8 @@ def judge(docs: DataFrame, host: str = "source", most_share: float = 0.05, least
         *measures(text), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
         F.transform(lines, lambda x: F.length(x)).alias("lengths")))
     texts = rows.groupBy("host", "key").agg(F.any_value(F.array_distinct("lines")).alias("lines"))
-    limits = texts.groupBy("host").agg(F.greatest(F.count("*") * most_share, F.lit(float(least_docs))).alias("limit"))
     counts = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    over = saved(counts.where(F.col("count") > least_docs).join(limits, counts["host"].eqNullSafe(limits["host"]))
-                 .where("count > limit").select(counts["host"].alias("at"), F.col("line").alias("common")))
+    over = saved(counts.where(F.col("count") > most_docs).select(F.col("host").alias("at"), F.col("line").alias("common")))
     if over.count() <= MOST_BROADCAST:
         over = F.broadcast(over)
     each = rows.select("row", "host", F.explode(F.arrays_zip("lines", "lengths")).alias("x"))

@@ -40,3 +40,10 @@ def test_documents_of_common_lines_are_rejected(spark):
 def test_nothing_to_judge(docs, no_docs):
     assert lines.judge(no_docs).count() == 0
     assert lines.judge(docs).count() == docs.count()
+
+
+def test_a_line_is_common_in_hosts_of_any_size(spark):
+    own = "own words of document number %d that nobody else has in the whole world"
+    rows = [(i, "h", own % i + "\nsubscribe to our letter" * (i < 20)) for i in range(1000)]
+    found = lines.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id for r in found.where("removed_chars > 0").collect()} == set(range(20))
