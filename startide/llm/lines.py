@@ -50,8 +50,27 @@ def measures(text: Column) -> list[Column]:
             repeated_words(words).alias("n_repeat_words")]
 
 
-def judge(docs: DataFrame, host: str = "source", most_docs: int = 10, least_left: float = 0.5) -> DataFrame:
-    """Measures and verdict of every document: (doc_id, n_words, ..., base_failed, line_chars, removed_chars, kept).
+def _plain_lines(text: Column) -> Column:
+    """The text's lines, as many as it has, in lower case with single spaces and none at their ends."""
+    plain = F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " "))
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
+
+
+def _without(text: Column, common: Column) -> Column:
+    """The text without the lines whose hashes are in ``common``."""
+    return _let(F.transform(_plain_lines(text), lambda x: F.xxhash64(x)), lambda hashes: F.array_join(
+        F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(common, F.get(hashes, i))), "\n"))
+
+
+def _line_chars(text: Column) -> Column:
+    return F.aggregate(_plain_lines(text), F.lit(0).cast("long"), lambda total, line: total + F.length(line))
+
+
+def clean(docs: DataFrame, host: str = "source", most_docs: int = 10, least_left: float = 0.5) -> DataFrame:
+    """Every document's text without common lines, with measures and verdict.
+
+    The result is (doc_id, n_words, ..., base_failed, line_chars, removed_chars, kept, text);
+    ``text`` is null where the document isn't kept.
 
     Lines are compared in lower case with single spaces. A line counts once for each
     different text of a host. Lines in more than ``most_docs`` of a host's texts are removed,
@@ -60,29 +79,29 @@ def judge(docs: DataFrame, host: str = "source", most_docs: int = 10, least_left
     with over a fifth of their words repeated, fail before that. A null text has no words; a
     null host is a host.
     """
-    text = whole_text()
-    lines = F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), r"\x20?\n\x20?"), "")
-    rows = saved(docs.select(
-        "doc_id", F.col(host).alias("host"), F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("key"),
-        *measures(text), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines"),
-        F.transform(lines, lambda x: F.length(x)).alias("lengths")))
-    texts = rows.groupBy("host", "key").agg(F.any_value(F.array_distinct("lines")).alias("lines"))
-    counts = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    over = saved(counts.where(F.col("count") > most_docs).select(F.col("host").alias("at"), F.col("line").alias("common")))
+    rows = docs.select("doc_id", F.col(host).alias("host"), whole_text().alias("text"))
+    key = F.xxhash64("text").alias("key")
+    hashes = F.array_distinct(F.transform(F.array_remove(_plain_lines(F.col("text")), ""), lambda x: F.xxhash64(x)))
+    texts = saved(rows.select("host", key, hashes.alias("lines")).groupBy("host", "key").agg(F.any_value("lines").alias("lines")))
+    each = texts.select("host", "key", F.explode("lines").alias("line"))
+    over = saved(each.groupBy("host", "line").count().where(F.col("count") > most_docs)
+                 .select(F.col("host").alias("at"), F.col("line").alias("common")))
     if over.count() <= MOST_BROADCAST:
         over = F.broadcast(over)
-    each = rows.select("row", "host", F.explode(F.arrays_zip("lines", "lengths")).alias("x"))
-    removed = (each.join(over, (F.col("x.lines") == F.col("common")) & F.col("host").eqNullSafe(F.col("at")))
-               .groupBy("row").agg(F.sum("x.lengths").alias("removed")))
-    total = F.aggregate("lengths", F.lit(0).cast("long"), lambda t, n: t + n)
-    removed_chars = F.coalesce("removed", F.lit(0))
+    found = (each.join(over, (F.col("line") == F.col("common")) & F.col("host").eqNullSafe(F.col("at")))
+             .groupBy(F.col("host").alias("at"), F.col("key").alias("of")).agg(F.collect_list("common").alias("common")))
+    measured = rows.select("doc_id", "host", "text", key, *measures(F.col("text")), _line_chars(F.col("text")).alias("line_chars"))
+    cleaned = measured.join(found, (F.col("key") == F.col("of")) & F.col("host").eqNullSafe(F.col("at")), "left").withColumn(
+        "text", F.when(F.col("common").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("common"))))
+    left = F.when(F.col("common").isNull(), F.col("line_chars")).otherwise(_line_chars(F.col("text")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return rows.join(removed, "row", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        total.alias("line_chars"), removed_chars.alias("removed_chars"),
-        (~failed & (total - removed_chars >= least_left * total)).alias("kept"))
+    judged = cleaned.select("*", failed.alias("base_failed"), (F.col("line_chars") - left).alias("removed_chars"))
+    kept = ~F.col("base_failed") & (F.col("line_chars") - F.col("removed_chars") >= least_left * F.col("line_chars"))
+    return judged.withColumn("kept", kept).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "line_chars", "removed_chars", "kept", F.when(F.col("kept"), F.col("text")).alias("text"))
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every document, with its source as the host."""
-    return judge(documents(spark, tables_dir))
+    """The verdict on every document and the text that is left of it, with its source as the host."""
+    return clean(documents(spark, tables_dir))

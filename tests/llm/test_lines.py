@@ -32,18 +32,20 @@ def test_documents_of_common_lines_are_rejected(spark):
     rows = [(i, "h", f"{own % i}\n{common.upper() if i % 2 else common}") for i in range(40)]
     rows += [(100, "h", f"{common}\n  {common}  "), (101, "other", common), (102, None, common), (103, "h", None)]
     rows += [(200 + i, "h", "copies of one text are one text, and so they do not make its lines common") for i in range(50)]
-    found = {r.doc_id: r for r in lines.judge(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    found = {r.doc_id: r for r in lines.clean(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert [i for i, r in found.items() if not r.kept] == [i for i in found if i in (100, 103)]
     assert found[0].removed_chars == len(common) and found[101].removed_chars == 0
 
 
 def test_nothing_to_judge(docs, no_docs):
-    assert lines.judge(no_docs).count() == 0
-    assert lines.judge(docs).count() == docs.count()
+    assert lines.clean(no_docs).count() == 0
+    assert lines.clean(docs).count() == docs.count()
 
 
-def test_a_line_is_common_in_hosts_of_any_size(spark):
-    own = "own words of document number %d that nobody else has in the whole world"
-    rows = [(i, "h", own % i + "\nsubscribe to our letter" * (i < 20)) for i in range(1000)]
-    found = lines.judge(spark.createDataFrame(rows, "doc_id long, source string, text string"))
-    assert {r.doc_id for r in found.where("removed_chars > 0").collect()} == set(range(20))
+def test_a_common_line_is_removed_from_hosts_of_any_size(spark):
+    own = "Own words of  document number %d that nobody else has in the whole world"
+    rows = [(i, "h", f"{own % i}\n\n  Subscribe to  OUR letter \n{i} is the end" if i < 20 else own % i) for i in range(1000)]
+    found = {r.doc_id: r for r in lines.clean(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert all(r.kept for r in found.values())
+    assert [found[i].text for i in range(20)] == [f"{own % i}\n\n{i} is the end" for i in range(20)]
+    assert found[3].removed_chars == len("subscribe to our letter") and found[500].text == own % 500
