@@ -2,7 +2,8 @@
 
 Every document has a stable hash. A source's share of documents up to a hash threshold
 grows with the threshold, so a budget is met by finding where the running size of its hash
-buckets crosses it. Only the bucket at the crossing is split again. No step sorts documents.
+buckets crosses it. Only the bucket at the crossing is split again. What is then left of the
+budget goes to later documents that fit into it, by another threshold. No step sorts documents.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from startide.llm.columns import WORD, documents, saved, whole_text
 LEVEL_BITS = 12  # a histogram has 4,096 buckets for each source
 HASH_BITS = 60
 MOST_SOURCES = 100_000
+CLOSE = 0.001  # of the target: smaller gaps are left to a single document
 
 
 def _hash() -> Column:
@@ -40,12 +42,13 @@ def targets(sizes: dict, weights: list[float], share: float = 1.5, most: float =
     return found
 
 
-def thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+def thresholds(sized: DataFrame, budgets: DataFrame) -> list[tuple[str | None, int, int, float]]:
     """For each source, the largest hash below which its documents' sizes stay within the budget.
 
     ``sized`` has source, hash and size, ``budgets`` has source and budget; the result has
-    source, below, and the part of the budget that is left. Each level sums sizes in buckets
-    of one more digit of the hash, within the bucket where the budget is crossed.
+    source, below, the first hash not looked at yet, and the part of the budget that is left.
+    Each level sums sizes in buckets of one more digit of the hash, within the bucket where
+    the budget is crossed.
     """
     spark = sized.sparkSession
     state = budgets.select("source", F.col("budget").cast("double").alias("left"), F.lit(0).cast("long").alias("prefix"))
@@ -57,11 +60,33 @@ def thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
         running = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
         buckets = buckets.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
         within = _matching(buckets, state.drop("prefix")).where("before <= left")
-        rows = within.groupBy("source").agg(F.max(F.struct("bucket", "before", "left")).alias("at")).select("source", "at.*").collect()
+        rows = within.groupBy("source").agg(F.max(F.struct("bucket", "before", "left", "size")).alias("at")).select("source", "at.*").collect()
         # One row for each source. The last level's bucket is the document at the crossing.
         state = spark.createDataFrame([(r.source, r.left - r.before, r.bucket) for r in rows],
                                       "source string, left double, prefix long")
-    return state.select("source", F.col("prefix").alias("below"), "left")
+    # A source's very last document can fit as well.
+    fits = [r.before + r["size"] <= r.left for r in rows]
+    return [(r.source, r.bucket + fit, r.bucket + 1, r.left - r.before - r["size"] * fit) for r, fit in zip(rows, fits)]
+
+
+def fill(sized: DataFrame, budgets: dict, close: dict) -> tuple[dict, dict]:
+    """The cuts (start, below, most) that fill each source's budget, and what is left of it.
+
+    A cut takes the documents with a hash from ``start`` to under ``below`` and a size of
+    ``most`` at most. A document that is too large for what is left is passed over, until at
+    most ``close`` is left or nothing more fits.
+    """
+    left, start, cuts = dict(budgets), dict.fromkeys(budgets, 0), {s: [] for s in budgets}
+    open_ = list(budgets)
+    while open_:
+        state = sized.sparkSession.createDataFrame([(s, start[s], float(left[s])) for s in open_], "source string, start long, budget double")
+        fitting = _matching(sized.select("source", "hash", "size"), state).where("hash >= start AND size <= budget")
+        found = thresholds(fitting.select("source", "hash", "size"), state)
+        for source, below, after, rest in found:
+            cuts[source].append((start[source], below, float(left[source])))
+            start[source], left[source] = after, rest
+        open_ = [source for source, *_ in found if left[source] > close[source]]
+    return cuts, left
 
 
 def _matching(rows: DataFrame, by_source: DataFrame) -> DataFrame:
@@ -73,8 +98,8 @@ def _matching(rows: DataFrame, by_source: DataFrame) -> DataFrame:
 def plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """How to take each source's documents: ``copies`` of all, and one more of some.
 
-    One more is taken of documents whose hash is under ``below``, and of the document that
-    best fills what is then left of the target, whose hash is ``also``. Raises an error for
+    One more is taken of documents within the ``cuts``, and of the document that best
+    fills what is then left of the target, whose hash is ``also``. Raises an error for
     over 100,000 sources, as each source has a row on the driver.
     """
     rows = sized.groupBy("source").agg(F.sum("size")).take(MOST_SOURCES + 1)
@@ -83,25 +108,33 @@ def plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float
     sizes = {r[0]: r[1] for r in sorted(rows, key=lambda r: (r[0] is None, r[0] or ""))}
     target = targets(sizes, weights, share, most)
     copies = {s: int(target[s] // n) if n else 0 for s, n in sizes.items()}
+    cuts, left = fill(sized, {s: target[s] - copies[s] * n for s, n in sizes.items()}, {s: CLOSE * target[s] for s in sizes})
     wanted = sized.sparkSession.createDataFrame(
-        [(s, n, float(target[s]), copies[s], float(target[s] - copies[s] * n)) for s, n in sizes.items()],
-        "source string, source_size long, target double, copies int, budget double")
-    cut = thresholds(sized, wanted)
+        [(s, n, float(target[s]), copies[s], cuts[s], float(left[s])) for s, n in sizes.items()],
+        "source string, source_size long, target double, copies int, cuts array<struct<start: long, below: long, most: double>>, left double")
     gap = F.abs(F.col("size") - F.col("left"))
-    fits = (_matching(sized, cut).where((F.col("hash") >= F.col("below")) & (gap < F.col("left")))
-            .groupBy("source").agg(F.min_by("hash", F.struct(gap, "hash")).alias("also")))
-    return _matching(wanted.drop("budget"), cut.drop("left")).alias("w").join(
+    # Rows of one document have the same hash and are taken together.
+    others = (_matching(sized, wanted).where(~_within() & (F.col("size") < 2 * F.col("left")))
+              .groupBy("source", "hash", "left").agg(F.sum("size").alias("size")).where(gap < F.col("left")))
+    fits = others.groupBy("source").agg(F.min_by("hash", F.struct(gap, "hash")).alias("also"))
+    return wanted.drop("left").alias("w").join(
         F.broadcast(fits.withColumnRenamed("source", "_of")), F.col("source").eqNullSafe(F.col("_of")), "left").drop("_of")
 
 
+def _within() -> Column:
+    return F.exists("cuts", lambda c: (F.col("hash") >= c.start) & (F.col("hash") < c.below) & (F.col("size") <= c.most))
+
+
 def _taken() -> Column:
-    more = (F.col("hash") < F.col("below")) | F.coalesce(F.col("hash") == F.col("also"), F.lit(False))
-    return F.col("copies") + more.cast("int")
+    return F.col("copies") + (_within() | F.coalesce(F.col("hash") == F.col("also"), F.lit(False))).cast("int")
+
+
+def _size() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    return saved(docs.select("doc_id", "source", words.alias("size"), _hash().alias("hash")))
+    return saved(docs.select("doc_id", "source", _size().alias("size"), _hash().alias("hash")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -118,7 +151,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The documents of the mix, each as often as it is taken; columns stay."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", _hash().alias("hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", _size().alias("size"), _hash().alias("hash"))
     taken = _matching(rows, plan(_sized(docs), weights, share, most))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), _taken()))).select("row.*")
 

@@ -35,3 +35,10 @@ def test_a_source_of_many_even_documents_is_met_closely(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('w ', id) AS text", "if(id % 4 = 0, 'b', 'a') AS source")
     for r in mixing.mix(docs).groupBy("source_size", "target").sum("taken").collect():
         assert abs(r["sum(taken)"] - r.target) <= 2
+
+
+def test_short_documents_fill_what_long_ones_leave(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat(repeat('w ', if(id % 20 = 0, 5000, 10)), id) AS text", "'a' AS source")
+    for share in (0.11, 0.33, 0.57, 0.79):
+        rows = mixing.mix(docs, share=share).collect()
+        assert abs(sum(r.taken for r in rows) - rows[0].target) <= 0.001 * rows[0].target + 11
