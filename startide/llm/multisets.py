@@ -1,6 +1,7 @@
 """Text fingerprints that add up: a homomorphic hash of the multiset of a text's paragraphs.
 
-Each paragraph is hashed to a vector of 120 zeros and ones. A fingerprint is the sum of its
+Long paragraphs are first cut into short ones, at places that depend on the words there.
+Each is hashed to a vector of 120 zeros and ones. A fingerprint is the sum of its
 paragraphs' vectors, kept as 40 words of three 20-bit counters, each word modulo 2^60, after
 the number of paragraphs. So the order of paragraphs doesn't matter, and a paragraph can be
 added to or taken from a fingerprint without its text.
@@ -15,11 +16,23 @@ BITS = 20  # of a counter
 ONES = sum(1 << BITS * lane for lane in range(3))
 MODULUS_MASK = (1 << 3 * BITS) - 1
 PARAGRAPH_END = r"\n|(?<=[.!?])\x20"  # long lines are cut at sentence ends
+LONG = 200  # characters; longer paragraphs are cut into pieces, none of them longer
+UNITS = 8  # in a piece, on average
+# A unit ends after a character that is no letter or digit, and after each one of scripts without spaces.
+UNIT_END = (r"(?<=[^\p{L}\p{M}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
+
+
+def _pieces(paragraph: Column) -> Column:
+    """A long paragraph in pieces that end at units with certain hashes, so an edit changes only the pieces near it."""
+    marked = F.array_join(F.transform(F.split(paragraph, UNIT_END), lambda unit: F.when(
+        F.pmod(F.xxhash64(unit), F.lit(UNITS)) == 0, F.concat(unit, F.lit("\n"))).otherwise(unit)), "")
+    return F.split(F.regexp_replace(marked, rf"([^\n]{{{LONG}}})", "$1\n"), "\n")
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text, as an array of long. Empty paragraphs don't count, so an empty text is all zeros."""
-    paragraphs = F.array_remove(F.split(text, PARAGRAPH_END), "")
+    paragraphs = F.array_remove(F.flatten(F.transform(F.split(text, PARAGRAPH_END), lambda p: F.when(
+        F.length(p) > LONG, _pieces(p)).otherwise(F.array(p)))), "")
 
     def words(hashes: Column) -> list[Column]:
         def summed(shift: int) -> Column:
@@ -28,8 +41,8 @@ def fingerprint(text: Column) -> Column:
         return [summed(shift) for shift in range(BITS)]
 
     # Wrapped in an array, the paragraphs are split and hashed once for all sums.
-    hashed = F.struct(F.transform(paragraphs, lambda p: F.xxhash64(p)).alias("a"),
-                      F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(1))).alias("b"))
+    hashed = F.named_struct(F.lit("a"), F.transform(paragraphs, lambda p: F.xxhash64(p)),
+                            F.lit("b"), F.transform(paragraphs, lambda p: F.xxhash64(p, F.lit(1))))
     return F.transform(F.array(hashed), lambda h: F.array(F.size(h.a).cast("long"), *words(h.a), *words(h.b)))[0]
 
 

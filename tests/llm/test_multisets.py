@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from startide.llm import multisets as m
@@ -35,3 +37,18 @@ def test_text_form_and_long_texts(spark, docs):
     got = docs.select("text", m.to_text(m.fingerprint(F.coalesce("text", F.lit("")))).alias("t")).collect()
     assert {len(r.t) for r in got} == {15 * 41}
     assert len({r.t for r in got}) == len({"\n".join(filter(None, (r.text or "").split("\n"))) for r in got})
+
+
+def test_texts_of_one_long_paragraph_are_alike_by_their_common_share(spark):
+    # Made up for the test: words without sentence ends, a script without spaces, code on one line, one word again and again.
+    rng = random.Random(5)
+    kinds = [lambda: "".join(rng.choices("abcdefgh", k=5)) + " ", lambda: chr(rng.randrange(0x4E00, 0x5E00)),
+             lambda: "f%d(x);" % rng.randrange(10_000), lambda: "again "]
+    for kind in kinds:
+        text, other = ("".join(kind() for _ in range(2000)) for _ in range(2))
+        cut = len(text) * 3 // 4
+        p = prints(spark, [text, text[:cut] + "+" + other[cut:], "+" + text]).orderBy("i").collect()
+        near = spark.createDataFrame([(p[0].p, p[1].p, p[2].p)], "a array<long>, b array<long>, c array<long>").select(
+            m.likeness(F.col("a"), F.col("b")), m.likeness(F.col("a"), F.col("c"))).first()
+        assert near[0] > 0.5
+        assert near[1] > 0.8 or kind is kinds[3]
