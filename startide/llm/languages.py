@@ -15,6 +15,8 @@ from startide.llm.columns import documents, fold, saved, whole_text
 
 UNKNOWN = "und"
 LONGEST = 4  # letters in the longest group tried for an unseen word
+BLOCK = 100_000  # words scored at once
+REMEMBERED = 100_000  # words whose rows a process keeps at hand
 
 
 def _words(text: Column) -> Column:
@@ -82,24 +84,32 @@ def guesser(spark: SparkSession, model: Frequencies) -> Callable[[Column], Colum
     shared = spark.sparkContext.broadcast(model)
     seen: dict[str, tuple[int, ...]] = {}
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
-    def likeliest(texts: pa.Array) -> pa.Array:
-        model, ends = shared.value, texts.offsets.to_numpy()
-        words = texts.values.slice(ends[0], ends[-1] - ends[0]).dictionary_encode()
+    def table(words: pa.DictionaryArray, model: Frequencies) -> np.ndarray:
+        """Mean log frequency of each word of the dictionary, by language."""
         distinct = words.dictionary.to_pylist()
-        if len(seen) > 500_000:
+        if len(seen) > REMEMBERED:
             seen.clear()
         for word in distinct:
             if word not in seen:
                 seen[word] = model.rows(word)
+        rows = [seen[w] for w in distinct]
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        logs = model.logs[np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())]
+        return np.add.reduceat(logs, np.cumsum(sizes) - sizes) / sizes[:, None]
+
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def likeliest(texts: pa.Array) -> pa.Array:
+        model, ends = shared.value, texts.offsets.to_numpy()
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         some = np.flatnonzero(np.diff(ends))
         if len(some) and model.languages:
-            rows = [seen[w] for w in distinct]
-            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-            logs = model.logs[np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())]
-            table = np.add.reduceat(logs, np.cumsum(sizes) - sizes) / sizes[:, None]
-            sums = np.add.reduceat(table[words.indices.to_numpy()], ends[some] - ends[0], dtype=np.float64)
+            sums, owners = np.zeros((len(texts), len(model.languages))), np.repeat(np.arange(len(texts)), np.diff(ends))
+            for start in range(0, len(owners), BLOCK):
+                words = texts.values.slice(ends[0] + start, min(BLOCK, len(owners) - start)).dictionary_encode()
+                owner = owners[start:start + BLOCK]
+                first = np.flatnonzero(np.diff(owner, prepend=-1))
+                sums[owner[first]] += np.add.reduceat(table(words, model)[words.indices.to_numpy()], first)
+            sums = sums[some]
             odds = np.exp(sums - sums.max(axis=1, keepdims=True))
             lang[some] = np.array(model.languages, object)[odds.argmax(axis=1)]
             score[some] = 1 / odds.sum(axis=1)
