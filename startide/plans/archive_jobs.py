@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from startide.operators import ingest
 from startide.session import ensure_utc, fresh_dir
-from startide.sources import archives
+from startide.sources import archives, downloads
 from startide.sources.tables import read_table
 
 
@@ -88,3 +88,16 @@ def count_archive_files(spark: SparkSession, folder: str, outcomes_out: str | No
     target = outcomes_out or fresh_dir(spark, "archive-outcomes")
     archives.file_outcomes(spark, folder).write.mode("overwrite").parquet(target)
     return ingest.hourly_counts(ingest.parse_lines(archives.read_whole_files(spark, spark.read.parquet(target))))
+
+
+def download_archives(wanted: DataFrame, transport: downloads.Transport, folder: str, most: int = 5,
+                      requests_out: str | None = None) -> DataFrame:
+    """Download the wanted archives to ``folder`` and tell how each ended; a rerun requests only what hasn't landed.
+
+    ``count_archive_files`` counts the stars of what landed. Every request's outcome is
+    written to ``requests_out``, or to a fresh folder under the session's work folder.
+    """
+    spark = wanted.sparkSession
+    target = requests_out or fresh_dir(spark, "archive-requests")
+    downloads.download(wanted, transport, folder, f"{folder.rstrip('/')}-requests", most).write.mode("overwrite").parquet(target)
+    return downloads.download_outcomes(spark.read.parquet(target))

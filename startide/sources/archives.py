@@ -21,15 +21,21 @@ from startide.functions.columns import hour_from_archive
 BLOCK = 1 << 22  # bytes unpacked at once
 
 
-def is_whole_gzip(data: bytes) -> bool:
-    """Whether the bytes are a gzip stream with its end and a right checksum."""
+def lines_in(data: bytes) -> int | None:
+    """How many lines a gzip body unpacks to; None unless it is a stream with its end and a right checksum."""
+    lines, last = 0, b"\n"
     try:
         with gzip.GzipFile(fileobj=io.BytesIO(data)) as stream:
-            while stream.read(BLOCK):
-                pass
+            while block := stream.read(BLOCK):
+                lines, last = lines + block.count(b"\n"), block[-1:]
     except (OSError, EOFError, zlib.error):
-        return False
-    return len(data) > 0
+        return None
+    return lines + (last != b"\n") if data else None
+
+
+def is_whole_gzip(data: bytes) -> bool:
+    """Whether the bytes are a gzip stream with its end and a right checksum."""
+    return lines_in(data) is not None
 
 
 def file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
