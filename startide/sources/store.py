@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startide.functions.columns import HOUR_LABEL_FORMAT
-from startide.schemas import HOURLY, HOURLY_PARTITIONED
+from startide.schemas import HOURLY, HOURLY_PARTITIONED, REPO_LOOKUPS
 
 PARTITION_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
 HOUR_DIR = re.compile(r"^hr=(\d{1,2})$")
@@ -43,6 +43,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
             .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
+def read_lookups(spark: SparkSession, path: str) -> DataFrame:
+    """Lookup outcomes appended to ``path`` so far; empty before the first."""
+    return spark.read.schema(REPO_LOOKUPS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], REPO_LOOKUPS)
+
+
 def read_hour_files(spark: SparkSession, folder: str) -> DataFrame:
     """``hour, repo_name, count`` of a flat store: one Parquet file an hour, named ``yyyy-MM-dd-H.parquet``.
 

@@ -1,5 +1,11 @@
 """Client-backed lookups and summaries: one call per name and model, every failure path."""
 
+import tempfile
+from collections import Counter
+
+import pandas as pd
+import pytest
+
 from startide.operators import calls
 
 
@@ -47,3 +53,50 @@ def test_summary_fallback_chain(spark):
 
 def test_chain_keeps_first_positions():
     assert calls.distinct_models(["a", "b", "a", "c", "b"]) == ["a", "b", "c"]
+
+
+def killed_at(calls_made, stop_at):
+    """A made-up client for both jobs that notes its calls; its task dies the first time it reaches ``stop_at``."""
+    def client(*key):
+        calls_made.append(key)
+        if key == stop_at and calls_made.count(key) == 1:
+            raise SystemExit("the executor is lost")  # not an Exception, so the task fails
+        if key[0] in ("m1", "bad/x"):
+            raise RuntimeError("rate limited")
+        return f" {key[0]} " if len(key) == 2 else ("2020-01-01", 5)
+    return client
+
+
+class OnePartition:
+    """Runs a task's own function here, as a retry of that task would."""
+
+    def __init__(self, rows):
+        self.rows = pd.DataFrame(rows)
+        self.select = self.where = self.distinct = self.repartition = lambda *a: self
+
+    def mapInPandas(self, task, schema):
+        return pd.concat(task([self.rows[:2], self.rows[2:]]))
+
+
+def test_a_retried_task_repeats_no_call():
+    jobs = [
+        (calls.summarize_with_client, OnePartition({"repo_name": list("abc"), "prompt": ["p1", "p2", "p3"]}), (["m1", "m2"],), ("m2", "p2")),
+        (calls.lookup_with_client, OnePartition({"repo_name": ["a/x", "bad/x", "c/x", "none"]}), (), ("c/x",)),
+    ]
+    for job, rows, more, stop_at in jobs:
+        made, log = [], tempfile.mkdtemp(prefix="calls-")
+        client = killed_at(made, stop_at)
+        with pytest.raises(SystemExit):
+            job(rows, *more, client, log=log)
+        first = job(rows, *more, client, log=log)
+        # Only the call that never ended is made again, and a third run makes none.
+        assert {key: n for key, n in Counter(made).items() if n > 1} == {stop_at: 2}
+        assert first.equals(job(rows, *more, client, log=log)) and max(Counter(made).values()) == 2
+
+
+def test_a_logged_run_gives_what_a_plain_one_gives(spark):
+    names, log = spark.createDataFrame([(f"o/{i}",) for i in range(50)], "repo_name string"), tempfile.mkdtemp(prefix="calls-")
+    client = lambda name: None if name.endswith("3") else ("2020-01-01", len(name))
+    rows = sorted(calls.lookup_with_client(names, client, 3).collect())
+    assert sorted(calls.lookup_with_client(names, client, 3, log).collect()) == rows
+    assert sorted(calls.lookup_with_client(names, lambda name: 1 / 0, 3, log).collect()) == rows

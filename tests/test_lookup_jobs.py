@@ -18,13 +18,15 @@ def test_due_names_and_appended_outcomes(spark, sf0001):
     due = {r.repo_name: r.last_answered_at for r in enrich_jobs.refresh_lookups(spark, sf0001).collect()}
     first = min(due)
     assert due and all("/" in name for name in due)
-    out = tempfile.mkdtemp(prefix="lookups-")
-    assert enrich_jobs.refresh_lookups(spark, sf0001, client=client, out=out).count() == len(due)
-    added = spark.read.parquet(out)
-    assert Counter(r.repo_name for r in added.collect()) == Counter(due.keys())
-    lookups = read_table(spark, sf0001, "repo_lookups").unionByName(added)
-    again = enrich.due_lookups(spark.createDataFrame([(n,) for n in due], "repo_name string"), lookups, enrich_jobs.AS_OF)
-    assert [r.repo_name for r in again.collect()] == [first]
+    out = tempfile.mkdtemp(prefix="lookups-") + "/lookups"
+    assert enrich_jobs.refresh_lookups(spark, sf0001, client, out).count() == len(due)
+    added = spark.read.parquet(out).collect()
+    assert Counter(r.repo_name for r in added) == Counter(due.keys())
+    # Only the failed name is due again, it is asked again, and then nothing is left.
+    assert [r.repo_name for r in enrich_jobs.refresh_lookups(spark, sf0001, client, out).collect()] == [first]
+    assert enrich_jobs.refresh_lookups(spark, sf0001, lambda name: None, out).count() == 1
+    assert enrich_jobs.refresh_lookups(spark, sf0001, client, out).count() == 0
+    assert len({r.lookup_id for r in spark.read.parquet(out).collect()}) == len(due) + 2
 
 
 def test_ghost_outcomes_equal_a_count_by_date(spark, sf001):
@@ -50,3 +52,22 @@ def test_ghost_outcomes_equal_a_count_by_date(spark, sf001):
                 checked = found or any(c[2] == "not_found" for c in later)
                 want = [a + b for a, b in zip(want, (1, checked, found, found and last[2] == "error"))]
         assert counts == tuple(want), date
+
+
+def test_asking_the_models_gives_the_recorded_summaries(spark, sf001):
+    """The service made up here answers each call as the table of past calls does."""
+    names = [r.repo_name for r in enrich_jobs.summary_candidates(spark, sf001).collect()]
+    replies = {}
+    for r in read_table(spark, sf001, "model_replies").orderBy("requested_at", "reply_id").collect():
+        if r.reply is not None and r.repo_name in names:
+            replies.setdefault((r.model, r.repo_name), r.reply)
+    asked = spark.sparkContext.accumulator(0)
+
+    def client(model, prompt):
+        asked.add(1)
+        return replies[model, prompt.split("\n")[0].removeprefix("Repository: ")]
+
+    out, want = tempfile.mkdtemp(prefix="summaries-") + "/out", sorted(enrich_jobs.summarize_repos(spark, sf001).collect(), key=str)
+    assert sorted(enrich_jobs.ask_for_summaries(spark, sf001, client, out).collect(), key=str) == want
+    made = asked.value
+    assert sorted(enrich_jobs.ask_for_summaries(spark, sf001, client, out).collect(), key=str) == want and asked.value == made > 0
