@@ -12,7 +12,7 @@ Each landed body is the lines of one download attempt. Per micro-batch:
 * the board over the last ``hours_back`` hours is rebuilt from store plus staging.
 
 There is no watermark: an archive that lands late still counts while its hour is in
-the window. Staging, clock and board are epoch-versioned tables, and the store write
+the window. Staging, clock and board are state tables with two versions, and the store write
 replaces whole hour partitions, so a replayed batch repeats the same writes.
 """
 
@@ -48,7 +48,6 @@ class ArchiveBoard:
                  lag_hours: int = 2, hours_back: int = 24, n: int = 1000):
         self.spark, self.store_path, self.root = spark, store_path, root.rstrip("/")
         self.fetches, self.lag, self.hours_back, self.n = fetches, lag_hours, hours_back, n
-        self.versions = state.Versions(spark)
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -91,11 +90,11 @@ class ArchiveBoard:
             if not promote.isEmpty():
                 store.write_hours(promote.select("hour", "repo_name", "count"), self.store_path)
             rows, hours = rows.where(~final), hours.where(~final)
-        self.versions.write(rows, self.table("staging"), epoch)
-        self.versions.write(hours, self.table("staging_hours"), epoch)
-        self.versions.write(spark.createDataFrame([(clock,)], CLOCK), self.table("clock"), epoch)
+        state.write_version(rows, self.table("staging"), epoch)
+        state.write_version(hours, self.table("staging_hours"), epoch)
+        state.write_version(spark.createDataFrame([(clock,)], CLOCK), self.table("clock"), epoch)
         if clock is not None:
-            self.versions.write(self.board_at(clock), self.table("board"), epoch)
+            state.write_version(self.board_at(clock), self.table("board"), epoch)
 
     def staged(self) -> DataFrame:
         return state.read_version(self.spark, self.table("staging"), None, STAGED)
@@ -113,7 +112,7 @@ class ArchiveBoard:
 
     def promote(self, as_of) -> None:
         """Write staged hours that are final at ``as_of`` (a clock tick without new bodies)."""
-        epoch = (state.epochs(self.spark, self.table("clock")) or [-1])[-1] + 1
+        epoch = max(state.versions(self.spark, self.table("clock")), default=-1) // 1 + 0.5
         rows = self.staged().checkpoint(eager=True)
         hours = state.read_version(self.spark, self.table("staging_hours"), None, STAGED_HOURS).checkpoint(eager=True)
         prior = self._clock(None)

@@ -1,20 +1,17 @@
-"""Hourly star counts from the live feed of single star events.
+"""Hourly star counts from the live feed of single star events, as two chained streams.
 
 Delivery model: rows with the same ``arrived_at`` arrive together, in increasing
 ``arrived_at``. Before each delivery the watermark is the latest event time of all
 earlier deliveries minus the allowed lateness; a row whose one-hour window ends at or
-before it is late and dropped (and kept in a side table). Windows are emitted once,
-when the watermark passes their end, and never change afterwards.
-
-A micro-batch can hold many deliveries, so the watermark of each delivery is computed
-inside the batch from the running maximum of event times, carried across batches in
-the stream's state. Open windows (and, when counting distinct events, the event ids
-seen in them) are state tables versioned by epoch; an id is forgotten once its window
-is emitted, so state stays bounded by the open windows.
-
-``native_hourly_counts`` is the plain Structured Streaming form, where the watermark
-moves between micro-batches; it matches the delivery model when each micro-batch is
-one delivery.
+before it is late.
+
+A micro-batch can hold many deliveries, while Spark's own watermark only moves between
+micro-batches. So the first stream (``set_late_aside``) marks late rows by delivery, keeps
+them in a table of their own and appends the others to ``accepted``. The second
+(``count_accepted``) reads that table with Spark's event-time watermark, duplicate removal
+and windows. Its watermark is never ahead of any delivery's, so it drops no accepted row.
+Windows are emitted once, when it passes their end; those still open are read from the
+stream's own state.
 """
 
 from __future__ import annotations
@@ -25,160 +22,173 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from startide.functions.time import floor_hour, in_range, max_time
+from startide.functions.time import in_range, max_time
 from startide.operators.trends import ranked_top, window_hours
 from startide.schemas import STAR_FEED
 from startide.streaming import state
 
 COUNTS = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("repo_name", T.StringType()),
                        T.StructField("count", T.LongType())])
-SEEN = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("repo_name", T.StringType()),
-                     T.StructField("event_id", T.LongType())])
 LATE = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()),
                      T.StructField("repo_name", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
                      T.StructField("watermark", T.TimestampType())])
-CLOCK = T.StructType([T.StructField("max_ts", T.TimestampType())])
+# ``latest``: the latest event time up to and with the row's delivery.
+ACCEPTED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+                         T.StructField("repo_name", T.StringType()), T.StructField("latest", T.TimestampType())])
 BOARDS = T.StructType([T.StructField("until", T.TimestampType()), T.StructField("repo_name", T.StringType()),
                        T.StructField("star_count", T.LongType()), T.StructField("rank", T.IntegerType())])
+ALERTS = T.StructType([T.StructField("day", T.TimestampType()), T.StructField("repo_name", T.StringType()),
+                       T.StructField("hot_hour", T.TimestampType()), T.StructField("stars", T.LongType())])
 BOARD_HOURS = 24
+HOUR = timedelta(hours=1)
 
 
 def named(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("repo_name").isNotNull() & (F.col("repo_name") != F.lit("")))
 
 
-def native_hourly_counts(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Tumbling one-hour counts with a watermark, for ``outputMode("append")``."""
-    return (named(stream).withWatermark("ts", lateness)
-            .groupBy(F.window("ts", "1 hour").alias("w"), "repo_name").count()
-            .select(F.col("w.start").alias("hour"), "repo_name", "count"))
+def native_hourly_counts(stream: DataFrame, lateness: str = "1 hour", distinct_events: bool = False) -> DataFrame:
+    """Tumbling one-hour counts with a watermark, for ``outputMode("append")``.
 
+    With ``distinct_events`` an event counts once; its id is forgotten when its window closes.
+    """
+    rows = (named(stream).withWatermark("ts", lateness)
+            .select(F.window("ts", "1 hour").alias("w"), "repo_name", *["event_id"] * distinct_events))
+    if distinct_events:
+        rows = rows.dropDuplicates(["w", "event_id"])
+    return rows.groupBy("w", "repo_name").count().select(F.col("w.start").alias("hour"), "repo_name", "count")
 
-def delivery_watermarks(batch: DataFrame, prior_max, lateness: timedelta) -> DataFrame:
-    """The watermark in force for each delivery of a batch.
 
-    One row per delivery (bounded by the batch's arrival span): the running maximum of
-    event times over earlier deliveries, including earlier batches, minus the lateness.
-    """
-    per = batch.groupBy("arrived_at").agg(F.max("ts").alias("dmax"))
-    earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("dmax").over(earlier)
-    if prior_max is not None:
-        seen = F.greatest(seen, F.lit(prior_max))
-    return per.select("arrived_at", (seen - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
-                      .alias("watermark"))
-
-
-class FeedCounts:
-    """``foreachBatch`` handler keeping hourly counts of the feed under ``root``.
-
-    Tables: ``emitted`` (closed windows), ``open`` (state), ``late`` (dropped rows),
-    ``clock`` (latest event time), and with ``distinct_events`` also ``seen`` (event ids
-    of open windows). With ``board_n`` also ``boards``, the top list of the day up to each
-    hour that closed, and ``recent``, the closed windows that later boards need.
+def delivery_marks(batch: DataFrame, before, lateness: timedelta) -> DataFrame:
+    """The watermark in force for each delivery of a batch, and the latest event time with it.
+
+    ``before`` is the latest event time of earlier batches. There is one row for each minute
+    of arrival, however many events there are.
     """
+    order = Window.orderBy("arrived_at")
+    per = batch.groupBy("arrived_at").agg(F.max("ts").alias("newest"))
+    known = F.lit(before).cast("timestamp")
+    earlier = F.greatest(F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1)), known)
+    return per.select("arrived_at", (earlier - F.lit(lateness)).alias("watermark"),
+                      F.greatest(F.max("newest").over(order), known).alias("latest"))
+
+
+def latest_accepted(spark: SparkSession, table: str, before: int):
+    """The latest event time of all deliveries before an epoch, from the newest rows accepted then."""
+    for epoch in reversed([e for e in state.epochs(spark, table) if e < before]):
+        found = max_time(spark.read.schema(ACCEPTED).parquet(f"{table}/epoch={epoch}"), "latest")
+        if found is not None:
+            return found
+    return None
+
+
+def set_late_aside(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None,
+                   lateness: timedelta = HOUR) -> None:
+    """Split everything landed so far into ``accepted`` and ``late``, resuming from the checkpoint."""
+    def split(batch: DataFrame, epoch: int) -> None:
+        accepted = f"{root}/accepted"
+        batch = batch.select(*STAR_FEED.fieldNames()).checkpoint(eager=True)
+        marks = delivery_marks(batch, latest_accepted(spark, accepted, epoch), lateness)
+        rows = batch.join(F.broadcast(marks), "arrived_at")
+        late = F.coalesce(F.date_trunc("hour", "ts") + F.lit(HOUR) <= F.col("watermark"), F.lit(False))
+        state.write_once(named(rows).where(late).select(*LATE.fieldNames()), f"{root}/late", epoch)
+        state.write_once(rows.where(~late).select(*ACCEPTED.fieldNames()), accepted, epoch)
 
-    def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1),
-                 distinct_events: bool = False, board_n: int | None = None):
-        self.spark, self.root, self.lateness, self.distinct = spark, root.rstrip("/"), lateness, distinct_events
-        self.board_n, self.versions = board_n, state.Versions(spark)
+    reader = spark.readStream.schema(STAR_FEED)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    (reader.parquet(landing).writeStream.foreachBatch(split).option("checkpointLocation", f"{root}/_splitting")
+     .trigger(availableNow=True).start().awaitTermination())
 
-    def table(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        prior_max = max_time(state.read_version(spark, self.table("clock"), epoch, CLOCK), "max_ts")
-        batch = batch.select(*STAR_FEED.fieldNames()).checkpoint(eager=True)
-        marks = delivery_watermarks(batch, prior_max, self.lateness)
-        tagged = (named(batch).join(F.broadcast(marks), "arrived_at")
-                  .withColumn("hour", F.date_trunc("hour", "ts"))
-                  .withColumn("late", F.col("watermark").isNotNull()
-                              & ((F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= F.col("watermark"))))
-        late = tagged.where("late").select(*LATE.fieldNames())
-        kept = tagged.where(~F.col("late"))
-        batch_max = max_time(batch, "ts")
-        new_max = max([x for x in (prior_max, batch_max) if x is not None], default=None)
-        cut = F.lit(new_max) - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS") \
-            if new_max is not None else None
-        old_open = state.read_version(spark, self.table("open"), epoch, COUNTS)
-        if self.distinct:
-            old_seen = state.read_version(spark, self.table("seen"), epoch, SEEN)
-            fresh = (kept.select("hour", "repo_name", "event_id").distinct()
-                     .join(old_seen, ["hour", "repo_name", "event_id"], "left_anti"))
-            seen_all = old_seen.unionByName(fresh)
-            add = fresh.groupBy("hour", "repo_name").agg(F.count("*").alias("count"))
-        else:
-            add = kept.groupBy("hour", "repo_name").agg(F.count("*").alias("count"))
-        merged = (old_open.unionByName(add).groupBy("hour", "repo_name")
-                  .agg(F.sum("count").alias("count")))
-        closed = (F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= cut if cut is not None else F.lit(False)
-        merged = merged.checkpoint(eager=True)
-        state.write_epoch(merged.where(closed), self.table("emitted"), epoch)
-        self.versions.write(merged.where(~closed), self.table("open"), epoch)
-        state.write_epoch(late, self.table("late"), epoch)
-        if self.distinct:
-            self.versions.write(seen_all.where(~closed), self.table("seen"), epoch)
-        self.versions.write(spark.createDataFrame([(new_max,)], CLOCK), self.table("clock"), epoch)
-        if self.board_n and new_max is not None:
-            self._write_boards(merged.where(closed), prior_max, new_max, epoch)
-
-    def _write_boards(self, closed: DataFrame, prior_max, new_max, epoch: int) -> None:
-        """A board for each hour that closed in this batch; its windows never change again."""
-        upto = floor_hour(new_max - self.lateness)
-        recent = state.read_version(self.spark, self.table("recent"), epoch, COUNTS).unionByName(closed)
-        until = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BOARD_HOURS)),
-                                      lambda h: F.col("hour") + F.make_dt_interval(hours=h)))
-        each = recent.select("repo_name", "count", until.alias("until")).where(F.col("until") <= F.lit(upto))
-        if prior_max is not None:
-            each = each.where(F.col("until") > F.lit(floor_hour(prior_max - self.lateness)))
-        totals = each.groupBy("until", "repo_name").agg(F.sum("count").alias("star_count"))
-        best = Window.partitionBy("until").orderBy(F.col("star_count").desc(), "repo_name")
-        state.write_epoch(totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= self.board_n),
-                          self.table("boards"), epoch)
-        self.versions.write(recent.where(F.col("hour") >= F.lit(upto - timedelta(hours=BOARD_HOURS))),
-                            self.table("recent"), epoch)
-
-    def emitted(self) -> DataFrame:
-        return state.read_all(self.spark, self.table("emitted"), COUNTS)
+def count_accepted(spark: SparkSession, root: str, distinct_events: bool = False, board_n: int | None = None,
+                   hot_stars: int | None = None, lateness: str = "1 hour") -> None:
+    """Count all accepted rows so far; append each window to ``closed`` when the watermark has passed it.
+
+    With ``board_n``, also a top list of the day before each hour that closed (``boards``);
+    with ``hot_stars``, an alert for each day and name that reached so many (``alerts``).
+    """
+    def keep(batch: DataFrame, epoch: int) -> None:
+        closed = f"{root}/closed"
+        state.write_once(batch, closed, epoch)
+        new, every = state.read_epoch(spark, closed, epoch, COUNTS), state.read_all(spark, closed, COUNTS, epoch)
+        first = max_time(new.agg(F.min("hour").alias("hour")), "hour")
+        if first is None:
+            return
+        if board_n:
+            state.write_once(boards_of(new, every.where(F.col("hour") > F.lit(first - BOARD_HOURS * HOUR)), board_n),
+                             f"{root}/boards", epoch)
+        if hot_stars:
+            days = every.where(F.col("hour") >= F.date_trunc("day", F.lit(first)))
+            state.write_once(hot_alerts(days, hot_stars).join(new.select(F.col("hour").alias("hot_hour")).distinct(), "hot_hour", "left_semi")
+                             .select(*ALERTS.fieldNames()), f"{root}/alerts", epoch)
+
+    source = state.make_table(spark, f"{root}/accepted")
+    (native_hourly_counts(spark.readStream.schema(ACCEPTED).parquet(source), lateness, distinct_events)
+     .writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/_counting")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def boards_of(new: DataFrame, recent: DataFrame, n: int) -> DataFrame:
+    """The top ``n`` of the day up to the end of each hour in ``new``; those windows never change again."""
+    ends = new.select((F.col("hour") + F.lit(HOUR)).alias("until")).distinct()
+    spread = F.explode(F.expr(f"transform(sequence(1, {BOARD_HOURS}), h -> hour + make_dt_interval(0, h))"))
+    totals = (recent.select("repo_name", "count", spread.alias("until")).join(F.broadcast(ends), "until", "left_semi")
+              .groupBy("until", "repo_name").agg(F.sum("count").alias("star_count")))
+    best = Window.partitionBy("until").orderBy(F.col("star_count").desc(), "repo_name")
+    return totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(*BOARDS.fieldNames())
+
+
+def hot_alerts(counts: DataFrame, stars: int) -> DataFrame:
+    """The hour in which a name's stars of a UTC day first add up to ``stars``, and how many they were then."""
+    day = Window.partitionBy("day", "repo_name").orderBy("hour")
+    total = F.sum("count").over(day)
+    return (counts.withColumn("day", F.date_trunc("day", "hour")).withColumn("stars", total)
+            .where((F.col("stars") >= stars) & (F.col("stars") - F.col("count") < stars))
+            .select("day", "repo_name", F.col("hour").alias("hot_hour"), "stars"))
+
+
+class FeedTables:
+    """What the two streams have written under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def closed(self) -> DataFrame:
+        return state.read_all(self.spark, f"{self.root}/closed", COUNTS)
 
     def open_windows(self) -> DataFrame:
-        return state.read_version(self.spark, self.table("open"), None, COUNTS)
+        """Windows that the watermark has not passed, from the counting stream's state."""
+        found = state.operator_state(self.spark, f"{self.root}/_counting", "stateStoreSave")
+        if found is None:
+            return self.spark.createDataFrame([], COUNTS)
+        return found.select(F.col("key.w.start").alias("hour"), F.col("key.repo_name").alias("repo_name"), F.col("value.count").alias("count"))
 
     def counts(self) -> DataFrame:
-        """Every window so far: emitted ones and those still open."""
-        return self.emitted().unionByName(self.open_windows())
+        """Every window so far: closed ones and those still open."""
+        return self.closed().unionByName(self.open_windows())
 
     def late_rows(self) -> DataFrame:
-        return state.read_all(self.spark, self.table("late"), LATE)
+        return state.read_all(self.spark, f"{self.root}/late", LATE)
 
-    def board(self, as_of) -> DataFrame:
-        """The top list of the day before ``as_of``'s hour: as written if that hour is closed, else as it stands."""
-        until, latest = floor_hour(as_of), max_time(state.read_version(self.spark, self.table("clock"), None, CLOCK), "max_ts")
-        if latest is not None and until <= latest - self.lateness:
-            written = state.read_all(self.spark, self.table("boards"), BOARDS)
-            return written.where(F.col("until") == F.lit(until)).select("repo_name", "star_count", "rank")
-        recent = state.read_version(self.spark, self.table("recent"), None, COUNTS)
-        return sliding_board(recent.unionByName(self.open_windows()), as_of, BOARD_HOURS, self.board_n)
+    def boards(self) -> DataFrame:
+        return state.read_all(self.spark, f"{self.root}/boards", BOARDS)
 
+    def alerts(self) -> DataFrame:
+        return state.read_all(self.spark, f"{self.root}/alerts", ALERTS)
 
-def feed_source(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landed feed as a stream, with the declared schema."""
-    reader = spark.readStream.schema(STAR_FEED)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    def board(self, as_of, n: int = 100) -> DataFrame:
+        """The top list of the day before ``as_of``'s hour, with its open windows as they stand."""
+        return sliding_board(self.counts(), as_of, BOARD_HOURS, n)
 
 
 def run_feed_counts(spark: SparkSession, landing: str, root: str, distinct_events: bool = False,
-                    files_per_batch: int | None = None, board_n: int | None = None) -> FeedCounts:
-    """Process everything landed so far (``availableNow``), resuming from the checkpoint."""
-    handler = FeedCounts(spark, root, distinct_events=distinct_events, board_n=board_n)
-    q = (feed_source(spark, landing, files_per_batch).writeStream
-         .foreachBatch(handler).option("checkpointLocation", f"{root}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return handler
+                    files_per_batch: int | None = None, board_n: int | None = None,
+                    hot_stars: int | None = None) -> FeedTables:
+    """Take everything landed so far through both streams."""
+    set_late_aside(spark, landing, root, files_per_batch)
+    count_accepted(spark, root, distinct_events, board_n, hot_stars)
+    return FeedTables(spark, root)
 
 
 def feed_hourly_counts(feed: DataFrame) -> DataFrame:
