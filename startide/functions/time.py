@@ -35,9 +35,10 @@ def floor_day(value) -> datetime:
     return to_utc(value).replace(hour=0, minute=0, second=0, microsecond=0)
 
 
-def ts(value) -> Column:
-    """A timestamp literal for a clock value."""
-    return F.lit(to_utc(value))
+def monday(value) -> datetime:
+    """The start of the Monday-based week."""
+    day = floor_day(value)
+    return day - timedelta(days=day.weekday())
 
 
 def in_range(df: DataFrame, since, until, column: str = "hour") -> DataFrame:
@@ -60,10 +61,6 @@ def bucket(column: str | Column, freq: str) -> Column:
     return F.date_trunc(freq, F.col(column) if isinstance(column, str) else column)
 
 
-def hours_between(start: datetime, stop: datetime) -> int:
-    return int((to_utc(stop) - to_utc(start)) / timedelta(hours=1))
-
-
 def collect_times(df: DataFrame, column: str) -> list[datetime]:
     """Collect a (small) timestamp column as UTC-aware datetimes, whatever the host's zone."""
     return [datetime.fromtimestamp(r[0] / 1_000_000, tz=UTC) if r[0] is not None else None

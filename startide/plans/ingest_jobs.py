@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startide.functions.time import collect_times, floor_hour, to_utc
+from startide.functions.time import collect_times, floor_hour, monday, to_utc
 from startide.operators import ingest, trending
 from startide.operators.trends import expired_hours
 from startide.plans.defaults import ARCHIVE_START, AS_OF, HOURS_BACK, KEEP_DAYS, TRENDING_N
@@ -157,3 +157,28 @@ def import_hour_files(spark: SparkSession, folder: str, out: str | None = None)
     path = out or fresh_dir(spark, "imported-hours")
     store.write_hours(store.read_hour_files(spark, folder), path)
     return _read_back(spark, path)
+
+
+def compact_weeks(spark, tables, as_of=AS_OF, min_age_days=7):
+    """Merge a store's weeks that ended ``min_age_days`` ago into weekly files; hours, rows and stars of each.
+
+    The store is a copy of the hours that this concerns.
+    """
+    until = monday(to_utc(as_of) - timedelta(days=min_age_days))
+    path = fresh_dir(spark, "hour-store")
+    store.seed_store(_inputs(spark, tables)[0].where(F.col("hour") < F.lit(until)), path)
+    store.merge_weeks(spark, path, until)
+    store.drop_merged_hours(spark, path)
+    return store.read_weeks(spark, path).groupBy(F.col("week").cast("timestamp").alias("week")).agg(
+        F.count_distinct("hour").alias("hours"), F.count("*").alias("row_count"), F.sum("count").alias("stars"))
+
+
+def first_week_stars(spark, tables):
+    """How fast each repository took off, asked in SQL of the view over a store."""
+    path = fresh_dir(spark, "hour-store")
+    store.seed_store(_inputs(spark, tables)[0], path)
+    store.register_view(spark, path, "stored_hours")
+    return spark.sql("""
+        WITH daily AS (SELECT repo_name, hour, count, min(hour) OVER (PARTITION BY repo_name) AS first_hour FROM stored_hours)
+        SELECT repo_name, first_hour, sum(count) FILTER (WHERE hour < first_hour + INTERVAL 7 DAYS) AS week_stars, sum(count) AS stars
+        FROM daily GROUP BY repo_name, first_hour""")

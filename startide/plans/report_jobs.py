@@ -25,6 +25,8 @@ TRENDING_REPORT = T.StructType([
     T.StructField("ai_summary", T.StringType()),
 ])
 
+ROWS_PER_FILE = 1_000_000
+
 
 def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     ensure_utc(spark)
@@ -38,7 +40,8 @@ def daily_boards(spark, tables, as_of=AS_OF, out=None):
     root = out or fresh_dir(spark, "daily-boards")
     report_date = floor_day(as_of).date().isoformat()
     for name, df in parts.items():
-        store.write_snapshot(df.drop("position"), root, name, report_date)
+        # Some boards have no limit: the larger, the more tasks write them, in order.
+        store.write_snapshot(df.drop("position"), root, name, report_date, 1 + df.count() // ROWS_PER_FILE)
     return boards_op.combined(parts)
 
 

@@ -37,6 +37,9 @@ HOURLY_PARTITIONED = T.StructType(HOURLY.fields + [
     T.StructField("hr", T.IntegerType(), False),
 ])
 
+# A merged week adds its Monday.
+WEEKLY = T.StructType(HOURLY.fields + [T.StructField("week", T.DateType(), False)])
+
 # Live feed of single star events, at-least-once delivery.
 STAR_FEED = T.StructType([
     T.StructField("event_id", T.LongType(), False),

@@ -4,20 +4,29 @@ Layout: Parquet (zstd) partitioned by ``day=yyyy-MM-dd/hr=H``; one folder per st
 hour. Writes use dynamic partition overwrite, so a retried write replaces the hours it
 carries instead of adding to them, and hours not in the write are untouched. Readers
 only look at folders of that layout, so stray files in the store are ignored.
+
+Old hours can be merged: ``<store>-weeks/week=yyyy-MM-dd`` then holds a whole week's rows.
+A week's set appears whole, and from then on readers take its hours from there alone, while
+their old folders are removed; so every hour is read once at any time.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startide.functions.columns import HOUR_LABEL_FORMAT
-from startide.schemas import HOURLY, HOURLY_PARTITIONED, REPO_LOOKUPS
+from startide.functions.time import collect_times, monday, to_utc
+from startide.schemas import HOURLY, HOURLY_PARTITIONED, REPO_LOOKUPS, WEEKLY
 
 PARTITION_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
 HOUR_DIR = re.compile(r"^hr=(\d{1,2})$")
+WEEK_DIR = re.compile(r"^week=(\d{4}-\d{2}-\d{2})$")
+FINISHED = "_finished"  # in a week's folder once the hour folders it replaces are gone
 
 
 def _fs(spark: SparkSession, path: str):
@@ -37,12 +46,83 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     The store is read from its root with the declared schema, so partition values come
     from the ``day=/hr=`` folder names; only ``*.parquet`` files are read.
     """
+    weeks = merged_weeks(spark, path)
+    hourly = _hour_folders(spark, path)
+    if not weeks:
+        return hourly
+    unfinished = [week for week, finished in weeks.items() if not finished]
+    if unfinished:
+        twice = collect_times(read_weeks(spark, path).where(F.col("week").isin(unfinished)).select("hour").distinct(), "hour")
+        hourly = hourly.where(~F.col("hour").isin(twice))
+    return hourly.unionByName(with_partitions(read_weeks(spark, path)))
+
+
+def _hour_folders(spark: SparkSession, path: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], HOURLY_PARTITIONED)
     return (spark.read.schema(HOURLY_PARTITIONED).option("basePath", path)
             .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
+def register_view(spark: SparkSession, path: str, name: str = "hourly") -> DataFrame:
+    """Offer the store to SQL as a view of ``hour, repo_name, count``; call again to see hours stored since."""
+    rows = read_store(spark, path).select(*HOURLY.fieldNames())
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
+def _weeks(path: str) -> str:
+    return f"{path.rstrip('/')}-weeks"
+
+
+def merged_weeks(spark: SparkSession, path: str) -> dict[date, bool]:
+    """The weeks that have a set of their own, and whether their old hour folders are gone."""
+    fs, root = _fs(spark, _weeks(path))
+    found = [f.getPath() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return {date.fromisoformat(p.getName()[5:]): _exists(spark, f"{p.toString()}/{FINISHED}")
+            for p in found if WEEK_DIR.match(p.getName())}
+
+
+def read_weeks(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of merged weeks, with the ``week`` (its Monday) that holds them."""
+    return (spark.read.schema(WEEKLY).option("basePath", _weeks(path)).option("pathGlobFilter", "*.parquet")
+            .parquet(_weeks(path)))
+
+
+def merge_weeks(spark: SparkSession, path: str, until) -> list[date]:
+    """Write a set of files for each week that ended by ``until`` and has none yet; return those weeks.
+
+    Hours added to a merged week later stay in their own folders. Large weeks get several
+    files. ``drop_merged_hours`` then removes the hour folders.
+    """
+    known = list(merged_weeks(spark, path))
+    rows = _hour_folders(spark, path).withColumn("week", F.date_trunc("week", "hour").cast("date"))
+    rows = rows.where((F.col("day") < F.lit(monday(until).date())) & ~F.col("week").isin(known))
+    hidden = f"{_weeks(path)}/_merging-{uuid.uuid4().hex}"
+    rows.select(*WEEKLY.fieldNames()).hint("rebalance", "week").write.partitionBy("week").parquet(hidden)
+    fs, written = _fs(spark, hidden)
+    added = []
+    for folder in fs.listStatus(written):
+        name = folder.getPath().getName()
+        if WEEK_DIR.match(name) and fs.rename(folder.getPath(), _fs(spark, f"{_weeks(path)}/{name}")[1]):
+            added.append(date.fromisoformat(name[5:]))
+    fs.delete(written, True)
+    return sorted(added)
+
+
+def drop_merged_hours(spark: SparkSession, path: str) -> list[str]:
+    """Remove the hour folders that weekly sets replace, also those that an earlier run left; return them."""
+    unfinished = [week for week, finished in merged_weeks(spark, path).items() if not finished]
+    if not unfinished:
+        return []
+    hours = collect_times(read_weeks(spark, path).where(F.col("week").isin(unfinished)).select("hour").distinct(), "hour")
+    removed = _drop_folders(spark, path, hours)
+    for week in unfinished:
+        fs, mark = _fs(spark, f"{_weeks(path)}/week={week}/{FINISHED}")
+        fs.create(mark).close()
+    return removed
+
+
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
     """Lookup outcomes appended to ``path`` so far; empty before the first."""
     return spark.read.schema(REPO_LOOKUPS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], REPO_LOOKUPS)
@@ -102,11 +182,21 @@ def stored_hour_list(spark: SparkSession, path: str, days: list) -> DataFrame:
 
 
 def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
-    """Remove the partition folders of the given hours from the store; return what was removed.
+    """Remove the partition folders of the given expired hours from the store; return what was removed.
 
     Only folders of the store's own ``day=/hr=`` layout are touched; anything else in
-    the store stays.
+    the store stays. A merged week goes when its last hour has expired.
     """
+    removed = _drop_folders(spark, path, hours)
+    for week in merged_weeks(spark, path) if hours else ():
+        if to_utc(week) + timedelta(days=7, hours=-1) <= max(hours):
+            fs, folder = _fs(spark, f"{_weeks(path)}/week={week}")
+            if fs.delete(folder, True):
+                removed.append(folder.toString())
+    return removed
+
+
+def _drop_folders(spark: SparkSession, path: str, hours: list) -> list[str]:
     removed = []
     for h in hours:
         folder = f"{path.rstrip('/')}/day={h:%Y-%m-%d}/hr={h.hour}"
@@ -116,14 +206,14 @@ def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
     return removed
 
 
-def write_snapshot(df: DataFrame, root: str, name: str, report_date) -> str:
-    """Write a result as CSV with a header under ``root/name/report_date=D``.
+def write_snapshot(df: DataFrame, root: str, name: str, report_date, files: int = 1) -> str:
+    """Write a result as CSV with a header under ``root/name/report_date=D``, in up to ``files`` files.
 
     A rerun for the same date replaces that date's files; an empty result still gets a
     file with its header, so readers always find the column set.
     """
     target = f"{root.rstrip('/')}/{name}/report_date={report_date}"
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
+    (df.coalesce(files).write.mode("overwrite").option("header", True)
      .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(target))
     return target

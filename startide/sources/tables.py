@@ -10,16 +10,3 @@ from startide.schemas import TABLES
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``root/name.parquet`` read with the declared schema of ``name``."""
     return spark.read.schema(TABLES[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """The input tables of one folder, read lazily with declared schemas."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
