@@ -109,6 +109,6 @@ def held_out_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = documents(spark, tables_dir), fold(5) == 0
     labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out & F.col("quality").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("label")))
-    score = scorer(spark, learn(docs.join(labels, "doc_id")))
+    score = scorer(spark, learn(docs.select("doc_id", "text").join(labels, "doc_id")))
     scored = docs.select("doc_id", held_out.alias("held_out"), score(whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -34,7 +34,7 @@ class Piece:
 
     doc: int
     start: int
-    ids: bytes
+    ids: memoryview  # so that cutting copies nothing
     total: int
 
     def __len__(self) -> int:
@@ -134,7 +134,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, tiers: tuple[int, ..
         def rows() -> pa.RecordBatch:
             pieces, sequence, offset, window, step = zip(*packer.rows)
             columns = [[p.doc for p in pieces], [p.start for p in pieces], [len(p) for p in pieces],
-                       [p.ids for p in pieces], [p.total for p in pieces], np.array(sequence) + base, offset, window,
+                       [bytes(p.ids) for p in pieces], [p.total for p in pieces], np.array(sequence) + base, offset, window,
                        np.array(step) + base]
             packer.rows = []
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], schema.names)
@@ -145,7 +145,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, tiers: tuple[int, ..
             base = part[0].as_py() << 36 if len(part) else base
             for doc, text in zip(ids.to_pylist(), texts):
                 tokens = encoder(folder).encode(text.as_py()) + SEPARATOR
-                packer.add(Piece(doc, 0, tokens, len(tokens) // 4))
+                packer.add(Piece(doc, 0, memoryview(tokens), len(tokens) // 4))
                 if len(packer.rows) >= 20_000:
                     yield rows()
         packer.pack(last=True)

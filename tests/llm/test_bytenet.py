@@ -1,3 +1,5 @@
+import tempfile
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -43,3 +45,10 @@ def test_gradient_equals_finite_differences():
 def test_nothing_labelled(no_docs):
     network = bytenet.learn(no_docs.withColumn("label", F.lit(1)))
     assert 0 < network.score(b"text") < 1
+
+
+def test_documents_may_have_a_column_of_labels(docs):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    docs.withColumn("label", F.lit("x")).withColumn("quality", F.lit("y")).write.parquet(f"{tables}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")).write.parquet(f"{tables}/labels.parquet")
+    assert bytenet.held_out_quality(docs.sparkSession, tables).count() == docs.count()

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -42,3 +44,10 @@ def test_long_white_space_is_encoded_like_short(tokenizer_dir):
     for text in ("a" + space + "b  c", "a " + space, space + "<|endoftext|> b" + space[:20_000] + "\x1cd"):
         ids = np.frombuffer(encoder(tokenizer_dir).encode(text), "<u4")
         assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_very_long_text_is_cut_without_copying_its_rest():
+    packer, start = packing.Packer(packing.TIERS), time.perf_counter()
+    packer.add(packing.Piece(1, 0, memoryview(bytes(4 * 16_000_000)), 16_000_000))
+    packer.pack(last=True)
+    assert sum(len(piece) for piece, *_ in packer.rows) == 16_000_000 and time.perf_counter() - start < 10
