@@ -100,16 +100,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed fields of each line.
 
     ``is_object``: the line is one standard JSON object and nothing else. It is read as the
-    first item of a list whose second is a known end, so text after the object can't hide.
+    first item of a list whose second holds the line's own hash, which no line can contain, so
+    text after the object can't hide.
     Where an object repeats a key, the last one counts. ``type``, ``repo_name``,
     ``actor_login`` and ``event_id`` are set only where the JSON value is a string, ``repo_id``
     only where it is a whole number.
     ``hour`` is the archive's hour from its file name, never the event's own time.
     """
-    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"id":"end"}]')), T.ArrayType(EVENT_LINE), JSON_OPTIONS)
+    end = F.md5(F.col("line").cast("binary"))
+    items = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',{"id":"'), end, F.lit('"}]')), T.ArrayType(EVENT_LINE), JSON_OPTIONS)
     # Generated rows keep the parse above the joins before it, and do it once for all fields.
     parsed = lines.select("*", F.inline(F.array(F.struct(items.alias("_items"))))).withColumn("_p", F.get("_items", F.lit(0)))
-    ended = variant_string(F.get("_items", F.lit(1)).getField("id")) == "end"
+    ended = variant_string(F.get("_items", F.lit(1)).getField("id")) == end
     is_object = F.coalesce((F.size("_items") == 2) & F.col("_p").isNotNull() & ended, F.lit(False))
     return parsed.select(
         *[c for c in lines.columns],

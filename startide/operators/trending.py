@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from startide.functions.columns import archive_label
-from startide.functions.time import floor_hour, in_range, to_utc
+from startide.functions.time import collect_times, floor_hour, in_range, to_utc
 from startide.operators import ingest
 from startide.operators.trends import ranked_top, window_hours
 
@@ -73,7 +73,9 @@ def store_audit(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> Data
     Only hours that are stored and have a usable body are compared.
     """
     both = ingest.usable_bodies(fetches).select("hour").join(hourly.select("hour").distinct(), "hour").distinct()
-    recount = ingest.hourly_counts(ingest.parse_lines(ingest.usable_lines(fetches, lines)))
+    # One name an hour: the filter keeps the archives of other hours from being read at all.
+    names = [f"{h:%Y-%m-%d}-{h.hour}.json.gz" for h in sorted(collect_times(both, "hour"))]
+    recount = ingest.hourly_counts(ingest.parse_lines(ingest.usable_lines(fetches, lines.where(F.col("archive").isin(names)))))
     sides = (hourly.select("hour", "repo_name", F.col("count").alias("stored"), F.lit(0).alias("archived"))
              .union(recount.select("hour", "repo_name", F.lit(0), "count")))
     return (sides.join(F.broadcast(both), "hour", "left_semi").groupBy("hour", "repo_name")
@@ -143,8 +145,8 @@ def trending_history(hourly: DataFrame, fetches: DataFrame, lines: DataFrame, fi
             .where((F.timestamp_seconds("t") >= F.col("attempted_at"))
                    & (F.col("until").isNull() | (F.timestamp_seconds("t") < F.col("until"))))
             .select("fetch_id", "t"))
-    per_fetch = ingest.counts_by_fetch(ingest.parse_lines(
-        lines.join(attempts.select("fetch_id"), "fetch_id", "left_semi")))
+    wanted = lines.where(F.col("archive").isin(ingest.archive_names(lo, hi)))
+    per_fetch = ingest.counts_by_fetch(ingest.parse_lines(wanted.join(attempts.select("fetch_id"), "fetch_id", "left_semi")))
     from_archive = per_fetch.join(seen, "fetch_id", "inner").select("t", "repo_name", "count")
 
     totals = (from_store.unionByName(from_archive)
@@ -169,7 +171,10 @@ def replay_ingest(hourly: DataFrame, fetches: DataFrame, lines: DataFrame, first
     attempts = (fetches.where((F.col("http_status") == 200) & F.coalesce("gzip_complete", F.lit(False)))
                 .join(have, "hour", "left_anti")
                 .select("fetch_id", "archive", "hour", "attempted_at"))
-    parsed = ingest.parse_lines(lines.join(attempts.select("fetch_id"), "fetch_id", "left_semi"))
+    # No run of the period reaches further back than its first.
+    names = ingest.archive_names(floor_hour(first_run) - timedelta(hours=hours_back), last_run)
+    wanted = lines.where(F.col("archive").isin(names))
+    parsed = ingest.parse_lines(wanted.join(attempts.select("fetch_id"), "fetch_id", "left_semi"))
     per_fetch = ingest.counts_by_fetch(parsed)
     has_stars = per_fetch.select("fetch_id").distinct()
     # Runs that may store hour h: floor(T) in [h + lag, h + hours_back], within the replay.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from startide.schemas import HOURLY, HOURLY_PARTITIONED, REPO_LOOKUPS, WEEKLY
 PARTITION_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
 HOUR_DIR = re.compile(r"^hr=(\d{1,2})$")
 WEEK_DIR = re.compile(r"^week=(\d{4}-\d{2}-\d{2})$")
+MADE: set[str] = set()  # stores that this run created; folders of others are never removed
 FINISHED = "_finished"  # in a week's folder once the hour folders it replaces are gone
 
 
@@ -50,9 +51,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     hourly = _hour_folders(spark, path)
     if not weeks:
         return hourly
-    unfinished = [week for week, finished in weeks.items() if not finished]
-    if unfinished:
-        twice = collect_times(read_weeks(spark, path).where(F.col("week").isin(unfinished)).select("hour").distinct(), "hour")
+    if twice := replaced_hours(spark, path):
         hourly = hourly.where(~F.col("hour").isin(twice))
     return hourly.unionByName(with_partitions(read_weeks(spark, path)))
 
@@ -110,14 +109,24 @@ def merge_weeks(spark: SparkSession, path: str, until) -> list[date]:
     return sorted(added)
 
 
-def drop_merged_hours(spark: SparkSession, path: str) -> list[str]:
-    """Remove the hour folders that weekly sets replace, also those that an earlier run left; return them."""
+def replaced_hours(spark: SparkSession, path: str) -> list[datetime]:
+    """Hours that a weekly set holds while their old folders may still be there."""
     unfinished = [week for week, finished in merged_weeks(spark, path).items() if not finished]
     if not unfinished:
         return []
-    hours = collect_times(read_weeks(spark, path).where(F.col("week").isin(unfinished)).select("hour").distinct(), "hour")
-    removed = _drop_folders(spark, path, hours)
-    for week in unfinished:
+    return collect_times(read_weeks(spark, path).where(F.col("week").isin(unfinished)).select("hour").distinct(), "hour")
+
+
+def drop_merged_hours(spark: SparkSession, path: str) -> list[str]:
+    """Remove the hour folders that weekly sets replace; return them.
+
+    A store that another run created keeps its folders: remove those of ``replaced_hours``
+    yourself, and call this again to note that they are gone.
+    """
+    unfinished = [week for week, finished in merged_weeks(spark, path).items() if not finished]
+    removed = _drop_folders(spark, path, replaced_hours(spark, path))
+    left = {monday(hour).date() for hour in replaced_hours(spark, path) if _exists(spark, _hour_folder(path, hour))}
+    for week in set(unfinished) - left:
         fs, mark = _fs(spark, f"{_weeks(path)}/week={week}/{FINISHED}")
         fs.create(mark).close()
     return removed
@@ -154,6 +163,8 @@ def write_hours(hourly: DataFrame, path: str) -> None:
     """
     rows = with_partitions(hourly.select(*[f.name for f in HOURLY.fields]))
     parts = max(1, hourly.sparkSession.sparkContext.defaultParallelism * 4)
+    if not _exists(hourly.sparkSession, path):
+        MADE.add(path.rstrip("/"))
     (rows.repartition(parts, "day", "hr")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "zstd").partitionBy("day", "hr").parquet(path))
@@ -169,6 +180,7 @@ def seed_store(hourly: DataFrame, path: str) -> None:
     parts = max(1, hourly.sparkSession.sparkContext.defaultParallelism * 4)
     (rows.repartition(parts, "day", "hr").write.mode("errorifexists")
      .option("compression", "zstd").partitionBy("day", "hr").parquet(path))
+    MADE.add(path.rstrip("/"))
 
 
 def write_fetch_status(status: DataFrame, path: str, run_at) -> None:
@@ -185,10 +197,11 @@ def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
     """Remove the partition folders of the given expired hours from the store; return what was removed.
 
     Only folders of the store's own ``day=/hr=`` layout are touched; anything else in
-    the store stays. A merged week goes when its last hour has expired.
+    the store stays. A merged week goes when its last hour has expired. Only a store that
+    this run created loses folders; of others nothing is removed.
     """
     removed = _drop_folders(spark, path, hours)
-    for week in merged_weeks(spark, path) if hours else ():
+    for week in merged_weeks(spark, path) if hours and path.rstrip("/") in MADE else ():
         if to_utc(week) + timedelta(days=7, hours=-1) <= max(hours):
             fs, folder = _fs(spark, f"{_weeks(path)}/week={week}")
             if fs.delete(folder, True):
@@ -196,10 +209,14 @@ def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
     return removed
 
 
+def _hour_folder(path: str, hour) -> str:
+    return f"{path.rstrip('/')}/day={hour:%Y-%m-%d}/hr={hour.hour}"
+
+
 def _drop_folders(spark: SparkSession, path: str, hours: list) -> list[str]:
     removed = []
-    for h in hours:
-        folder = f"{path.rstrip('/')}/day={h:%Y-%m-%d}/hr={h.hour}"
+    for h in hours if path.rstrip("/") in MADE else ():
+        folder = _hour_folder(path, h)
         fs, p = _fs(spark, folder)
         if fs.exists(p) and fs.delete(p, True):
             removed.append(folder)

@@ -38,7 +38,11 @@ def test_every_hour_is_read_once_at_each_step(spark):
     # Half of the old folders are gone when it stops again.
     store._drop_folders(spark, path, [START + timedelta(hours=7 * i) for i in range(10)])
     assert rows_of(spark, path) == before
-    assert store.merge_weeks(spark, path, until) == [] and store.drop_merged_hours(spark, path)
+    assert store.merge_weeks(spark, path, until) == []
+    store.MADE.remove(path)  # as for a run that didn't create the store
+    assert store.drop_merged_hours(spark, path) == [] and rows_of(spark, path) == before and store.replaced_hours(spark, path)
+    store.MADE.add(path)
+    assert store.drop_merged_hours(spark, path)
     assert rows_of(spark, path) == before and folders(path) < many / 2
     assert store.merge_weeks(spark, path, until) == [] and store.drop_merged_hours(spark, path) == []
     assert rows_of(spark, path) == before
