@@ -8,11 +8,12 @@ is the board's sort value as a double and ``stars`` its star column.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from startide.functions.time import floor_day, floor_hour
+from startide.functions.time import floor_day, floor_hour, in_range
 from startide.operators import enrich, trends
 
 BOARDS = ("yesterday_top", "acceleration", "fast_growing", "ghosts")
@@ -89,6 +90,35 @@ def replay(hourly: DataFrame, lookups: DataFrame, first_date, last_date, at: tim
         "report_date", "board", (F.col("position") - F.col("_first") + 1).alias("position"), "repo_name", "score", "stars")
 
 
+def acceleration_backtest(hourly: DataFrame, first_date, last_date, at: timedelta, top_n: int = 50,
+                          min_today: int = 20) -> DataFrame:
+    """Per report date, how many names of its acceleration board were among the next day's leaders.
+
+    ``fresh`` names of the board weren't on the date's list of yesterday's leaders, and
+    ``newcomers`` are the next day's leaders that weren't either; ``hits`` are both.
+    """
+    first, last, day = floor_day(first_date), floor_day(last_date), timedelta(days=1)
+    dated = trends.by_report_date(hourly, first_date, last_date, at, 7)
+    outcome = trends.daily_leaderboards(in_range(hourly, first + day, last + 2 * day), top_n)
+
+    def leaders(rows: DataFrame, score: str) -> DataFrame:
+        best = Window.partitionBy("report_date").orderBy(F.col(score).desc(), "repo_name")
+        return rows.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= top_n)
+
+    lists = {"board": leaders(trends.acceleration_by_date(dated, min_today), "accel"),
+             "known": leaders(dated.where("back = 1"), "daily_stars"),
+             "next": outcome.withColumn("report_date", F.date_sub("day", 1))}
+    rows = reduce(DataFrame.union, [df.select("report_date", "repo_name", F.lit(name).alias("list")) for name, df in lists.items()])
+    # At most three lists of top_n names a date.
+    on = {name: F.bool_or(F.col("list") == name).alias(name) for name in lists}
+    names = rows.groupBy("report_date", "repo_name").agg(*on.values())
+    dates = hourly.sparkSession.range((last - first).days + 1).select(
+        F.date_add(F.lit(first.date()), F.col("id").cast("int")).alias("report_date"))
+    return dates.join(names, "report_date", "left").groupBy("report_date").agg(
+        F.count_if("board").alias("board_size"), F.count_if(F.expr("board AND NOT known")).alias("fresh"),
+        F.count_if(F.expr("next AND NOT known")).alias("newcomers"), F.count_if(F.expr("board AND next AND NOT known")).alias("hits"))
+
+
 def digest(board_rows: DataFrame, limit: int = 10) -> DataFrame:
     """The first ``limit`` rows of each board, in fixed section order."""
     order = F.create_map(*[x for i, b in enumerate(BOARDS, 1) for x in (F.lit(b), F.lit(i))])

@@ -229,6 +229,21 @@ def stars_by_repo_id(parsed: DataFrame) -> DataFrame:
                                         F.sum("stars").alias("stars"))
 
 
+def repo_activity(parsed: DataFrame) -> DataFrame:
+    """Per starred repository: stars, pushes, pull requests, issues and forks, and the accounts that contributed.
+
+    Contributors are the distinct logins on pushes and pull requests. Repeated lines count each time.
+    """
+    kinds = {"stars": STAR_TYPE, "pushes": "PushEvent", "pull_requests": "PullRequestEvent", "issues": "IssuesEvent",
+             "forks": "ForkEvent"}
+    work = F.col("type").isin(kinds["pushes"], kinds["pull_requests"])
+    rows = parsed.where(F.col("is_object") & (F.col("repo_name") != "") & F.col("type").isin(*kinds.values()))
+    return (rows.groupBy("repo_name")
+            .agg(*[_flag_sum(F.col("type") == kind).alias(name) for name, kind in kinds.items()],
+                 F.count_distinct(F.when(work, F.nullif("actor_login", F.lit("")))).alias("contributors"))
+            .where("stars > 0"))
+
+
 def one_off_stargazers(parsed: DataFrame) -> DataFrame:
     """Per starred repository: its stargazers, and how many of them did nothing else in the archives.
 

@@ -73,6 +73,11 @@ def stars_by_repo_id(spark, tables):
     return ingest.stars_by_repo_id(_parsed_usable(spark, tables))
 
 
+def repo_activity(spark, tables):
+    """Stars beside development work per repository, to tell living projects from mere hype."""
+    return ingest.repo_activity(_parsed_usable(spark, tables))
+
+
 def one_off_stargazers(spark, tables):
     """How many of each repository's stargazers did nothing else."""
     return ingest.one_off_stargazers(_parsed_usable(spark, tables))

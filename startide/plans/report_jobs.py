@@ -63,6 +63,11 @@ def boards_replay(spark, tables, first_date="2025-02-15", last_date="2025-03-10"
                     "repo_name", "score", "stars"))
 
 
+def acceleration_backtest(spark, tables, first_date="2025-02-15", last_date="2025-03-08", as_of=AS_OF):
+    """How well past acceleration boards foresaw the next day's leaders."""
+    return boards_op.acceleration_backtest(_t(spark, tables, "hour_store"), first_date, last_date, to_utc(as_of) - floor_day(as_of))
+
+
 def trending_rows(hourly, fetches, lines, lookups, chain, replies, as_of,
                   hours_back=HOURS_BACK, n=TRENDING_N, summary_top_n=SUMMARY_TOP_N) -> DataFrame:
     """Trending list with metadata and summaries, newest repositories first."""

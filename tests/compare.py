@@ -25,6 +25,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
+        if pd.api.types.infer_dtype(s, skipna=True) == "date":
+            out[c] = pd.to_datetime(s)
         if str(out[c].dtype).startswith("datetime64"):
             out[c] = out[c].astype("datetime64[us]")
     return out
