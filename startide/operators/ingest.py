@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -265,6 +265,37 @@ def one_off_stargazers(parsed: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("stargazers"), _flag_sum(F.col("single")).alias("one_off")))
 
 
+def related_repos(parsed: DataFrame, n: int = 10, block: int = 1000) -> DataFrame:
+    """Per repository, the ``n`` others with the most similar stargazers: shared over all of both, two shared at least.
+
+    Repositories are numbered in the order of their names, so pairs are counted and ranked by
+    number. An account's repositories meet in blocks of about ``block`` by ``block``, so that one
+    that starred very many is spread over many tasks.
+    """
+    work_root(parsed.sparkSession)
+    stars = (star_events(parsed).where(F.col("actor_login") != "").select("actor_login", "repo_name").distinct().checkpoint())
+    repos = (stars.groupBy("repo_name").agg(F.count("*").alias("fans")).where("fans > 1").orderBy("repo_name")
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    starred = stars.join(repos, "repo_name").select("actor_login", "id", "fans")
+    accounts = (starred.groupBy("actor_login").agg(F.count("*").alias("repos")).where("repos > 1")
+                .select("actor_login", F.ceil(F.col("repos") / block).alias("blocks")))
+    starred = starred.join(accounts, "actor_login").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = starred.select("actor_login", F.col("own").alias("row"), met.alias("column"), F.col("id").alias("a"), F.col("fans").alias("a_fans"))
+    right = starred.select("actor_login", met.alias("row"), F.col("own").alias("column"), F.col("id").alias("b"), F.col("fans").alias("b_fans"))
+    pairs = (left.join(right, ["actor_login", "row", "column"]).where("a < b").groupBy("a", "b", "a_fans", "b_fans")
+             .agg(F.count("*").alias("shared")).where("shared > 1")
+             .withColumn("similarity", F.col("shared") / (F.col("a_fans") + F.col("b_fans") - F.col("shared"))))
+    both = F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
+                             F.struct(F.col("b").alias("id"), F.col("a").alias("other"))))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "other"))
+    ranked = (pairs.select(both.alias("pair"), "shared", "similarity").select("pair.*", "shared", "similarity")
+              .withColumn("rank", place).where(F.col("rank") <= n))
+    names = repos.select("id", "repo_name")
+    return (ranked.join(names, "id").join(names.select(F.col("id").alias("other"), F.col("repo_name").alias("related_name")), "other")
+            .select("repo_name", "rank", "related_name", "shared", "similarity"))
+
+
 def hour_spine(spark, as_of, hours_back: int = 24) -> DataFrame:
     """The last ``hours_back`` complete hours before ``as_of``'s hour, with archive labels."""
     h = to_utc(as_of).replace(minute=0, second=0, microsecond=0)

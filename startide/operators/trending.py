@@ -16,6 +16,7 @@ from startide.functions.columns import archive_label
 from startide.functions.time import collect_times, floor_hour, in_range, to_utc
 from startide.operators import ingest
 from startide.operators.trends import ranked_top, window_hours
+from startide.session import work_root
 
 
 def stored_hours(hourly: DataFrame, since, until) -> DataFrame:
@@ -67,20 +68,39 @@ def rows_to_store(hourly: DataFrame, fetches: DataFrame, lines: DataFrame, as_of
     return fresh.join(F.broadcast(stored_hours(hourly, lo, hi)), "hour", "left_anti")
 
 
-def store_audit(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored counts that differ from a recount of the same hour's archive; a name that one side lacks counts 0 there.
-
-    Only hours that are stored and have a usable body are compared.
-    """
+def _recounted(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The hours that are stored and have a usable body, and the star counts of those bodies."""
     both = ingest.usable_bodies(fetches).select("hour").join(hourly.select("hour").distinct(), "hour").distinct()
     # One name an hour: the filter keeps the archives of other hours from being read at all.
     names = [f"{h:%Y-%m-%d}-{h.hour}.json.gz" for h in sorted(collect_times(both, "hour"))]
     recount = ingest.hourly_counts(ingest.parse_lines(ingest.usable_lines(fetches, lines.where(F.col("archive").isin(names)))))
+    return both, recount
+
+
+def _side_by_side(hourly: DataFrame, recount: DataFrame, hours: DataFrame) -> DataFrame:
     sides = (hourly.select("hour", "repo_name", F.col("count").alias("stored"), F.lit(0).alias("archived"))
              .union(recount.select("hour", "repo_name", F.lit(0), "count")))
-    return (sides.join(F.broadcast(both), "hour", "left_semi").groupBy("hour", "repo_name")
-            .agg(F.sum("stored").alias("stored_count"), F.sum("archived").alias("archive_count"))
-            .where("stored_count <> archive_count"))
+    return (sides.join(F.broadcast(hours), "hour", "left_semi").groupBy("hour", "repo_name")
+            .agg(F.sum("stored").alias("stored_count"), F.sum("archived").alias("archive_count")))
+
+
+def store_audit(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored counts that differ from a recount of the same hour's archive; a name that one side lacks counts 0 there.
+
+    Only hours that are stored and have a usable body are compared.
+    """
+    both, recount = _recounted(hourly, fetches, lines)
+    return _side_by_side(hourly, recount, both).where("stored_count <> archive_count")
+
+
+def corrected_hours(hourly: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whole recounts of the stored hours that differ from their archive; none of an hour without stars there."""
+    work_root(hourly.sparkSession)
+    both, recount = _recounted(hourly, fetches, lines)
+    recount = recount.checkpoint()
+    wrong = (_side_by_side(hourly, recount, both).groupBy("hour")
+             .agg(F.bool_or(F.col("stored_count") != F.col("archive_count")).alias("differs")).where("differs"))
+    return recount.join(F.broadcast(wrong), "hour", "left_semi")
 
 
 def retained(hourly: DataFrame, as_of, keep_days: int = 365) -> DataFrame:

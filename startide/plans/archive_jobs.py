@@ -83,6 +83,11 @@ def one_off_stargazers(spark, tables):
     return ingest.one_off_stargazers(_parsed_usable(spark, tables))
 
 
+def related_repos(spark, tables):
+    """For each repository, the ten others whose stargazers are most like its own."""
+    return ingest.related_repos(_parsed_usable(spark, tables))
+
+
 def count_archive_files(spark: SparkSession, folder: str, outcomes_out: str | None = None) -> DataFrame:
     """Star counts per hour and repository from a folder of raw archives.
 

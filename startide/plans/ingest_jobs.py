@@ -55,6 +55,25 @@ def store_audit(spark, tables):
     return trending.store_audit(*_inputs(spark, tables))
 
 
+def store_repair(spark, tables):
+    """The store after its wrong hours were replaced by recounts of their archives.
+
+    The store is a copy of the hours that have a usable archive; only those can change.
+    """
+    hourly, fetches, lines = _inputs(spark, tables)
+    open_ = F.col("hour").isin(collect_times(ingest.usable_bodies(fetches), "hour"))
+    path = fresh_dir(spark, "hour-store")
+    store.seed_store(hourly.where(open_), path)
+    repair_store(spark, path, fetches, lines)
+    return hourly.where(~open_).select("hour", "repo_name", "count").union(_read_back(spark, path))
+
+
+def repair_store(spark: SparkSession, store_path: str, fetches: DataFrame, lines: DataFrame) -> list:
+    """Replace the hours of a store that differ from their archives; return them. A second run finds none."""
+    current = store.read_store(spark, store_path)
+    return store.replace_hours(trending.corrected_hours(current, fetches, lines), store_path)
+
+
 def ingest_run(spark: SparkSession, store_path: str, fetches: DataFrame, lines: DataFrame, as_of,
                hours_back: int = HOURS_BACK, keep_days: int = KEEP_DAYS) -> dict:
     """One hourly run against a store folder: write new final hours, then expire old ones.

@@ -8,6 +8,9 @@ only look at folders of that layout, so stray files in the store are ignored.
 Old hours can be merged: ``<store>-weeks/week=yyyy-MM-dd`` then holds a whole week's rows.
 A week's set appears whole, and from then on readers take its hours from there alone, while
 their old folders are removed; so every hour is read once at any time.
+
+Wrong hours are corrected beside the store too: ``<store>-repairs/repair=N/day=.../hr=...``
+holds the new rows. A repair appears whole, and readers take each hour from its latest one.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from startide.functions.columns import HOUR_LABEL_FORMAT
 from startide.functions.time import collect_times, monday, to_utc
@@ -26,6 +30,7 @@ from startide.schemas import HOURLY, HOURLY_PARTITIONED, REPO_LOOKUPS, WEEKLY
 PARTITION_DIR = re.compile(r"^day=(\d{4}-\d{2}-\d{2})$")
 HOUR_DIR = re.compile(r"^hr=(\d{1,2})$")
 WEEK_DIR = re.compile(r"^week=(\d{4}-\d{2}-\d{2})$")
+REPAIR_DIR = re.compile(r"^repair=(\d+)$")
 MADE: set[str] = set()  # stores that this run created; folders of others are never removed
 FINISHED = "_finished"  # in a week's folder once the hour folders it replaces are gone
 
@@ -47,13 +52,20 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     The store is read from its root with the declared schema, so partition values come
     from the ``day=/hr=`` folder names; only ``*.parquet`` files are read.
     """
-    weeks = merged_weeks(spark, path)
     hourly = _hour_folders(spark, path)
-    if not weeks:
+    if merged_weeks(spark, path):
+        if twice := replaced_hours(spark, path):
+            hourly = hourly.where(~F.col("hour").isin(twice))
+        hourly = hourly.unionByName(with_partitions(read_weeks(spark, path)))
+    repaired = repaired_hours(spark, path)
+    if not repaired:
         return hourly
-    if twice := replaced_hours(spark, path):
-        hourly = hourly.where(~F.col("hour").isin(twice))
-    return hourly.unionByName(with_partitions(read_weeks(spark, path)))
+    latest = F.lit(False)
+    for repair in set(repaired.values()):
+        latest |= (F.col("repair") == repair) & F.col("hour").isin([h for h, r in repaired.items() if r == repair])
+    rows = (spark.read.schema(T.StructType([*HOURLY_PARTITIONED, T.StructField("repair", T.IntegerType())]))
+            .option("basePath", _repairs(path)).option("pathGlobFilter", "*.parquet").parquet(_repairs(path)))
+    return hourly.where(~F.col("hour").isin(list(repaired))).unionByName(rows.where(latest).drop("repair"))
 
 
 def _hour_folders(spark: SparkSession, path: str) -> DataFrame:
@@ -132,6 +144,42 @@ def drop_merged_hours(spark: SparkSession, path: str) -> list[str]:
     return removed
 
 
+def _repairs(path: str) -> str:
+    return f"{path.rstrip('/')}-repairs"
+
+
+def _folders(spark: SparkSession, path: str, name: re.Pattern) -> list[tuple[str, str]]:
+    """The folders under ``path`` with such a name: what the name holds, and the folder's own path."""
+    fs, root = _fs(spark, path)
+    found = [f.getPath() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return [(match[1], p.toString()) for p in found if (match := name.match(p.getName()))]
+
+
+def repaired_hours(spark: SparkSession, path: str) -> dict[datetime, int]:
+    """Each hour that was replaced, with the number of the latest repair that did so."""
+    return {to_utc(f"{day} {int(hour):02}:00:00"): repair
+            for repair, folder in sorted((int(n), f) for n, f in _folders(spark, _repairs(path), REPAIR_DIR))
+            for day, hours in _folders(spark, folder, PARTITION_DIR) for hour, _ in _folders(spark, hours, HOUR_DIR)}
+
+
+def replace_hours(hourly: DataFrame, path: str) -> list[datetime]:
+    """Replace stored hours whole, all at once; return them. Without rows nothing is written.
+
+    Only another repair can change these hours again. One repair may run at a time.
+    """
+    spark = hourly.sparkSession
+    hidden = f"{_repairs(path)}/_repairing-{uuid.uuid4().hex}"
+    with_partitions(hourly).hint("rebalance", "day", "hr").write.partitionBy("day", "hr").parquet(hidden)
+    fs, written = _fs(spark, hidden)
+    if not _folders(spark, hidden, PARTITION_DIR):
+        fs.delete(written, True)
+        return []
+    number = 1 + max((int(n) for n, _ in _folders(spark, _repairs(path), REPAIR_DIR)), default=0)
+    if not fs.rename(written, _fs(spark, f"{_repairs(path)}/repair={number}")[1]):
+        raise RuntimeError(f"repair {number} of {path} could not be put in place")
+    return sorted(hour for hour, repair in repaired_hours(spark, path).items() if repair == number)
+
+
 def read_lookups(spark: SparkSession, path: str) -> DataFrame:
     """Lookup outcomes appended to ``path`` so far; empty before the first."""
     return spark.read.schema(REPO_LOOKUPS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], REPO_LOOKUPS)
@@ -201,6 +249,11 @@ def drop_hours(spark: SparkSession, path: str, hours: list) -> list[str]:
     this run created loses folders; of others nothing is removed.
     """
     removed = _drop_folders(spark, path, hours)
+    repairs = [f for _, f in _folders(spark, _repairs(path), REPAIR_DIR)] if path.rstrip("/") in MADE else []
+    for folder in (_hour_folder(repair, hour) for repair in repairs for hour in hours):
+        fs, p = _fs(spark, folder)
+        if fs.delete(p, True):
+            removed.append(folder)
     for week in merged_weeks(spark, path) if hours and path.rstrip("/") in MADE else ():
         if to_utc(week) + timedelta(days=7, hours=-1) <= max(hours):
             fs, folder = _fs(spark, f"{_weeks(path)}/week={week}")
@@ -238,7 +291,6 @@ def write_snapshot(df: DataFrame, root: str, name: str, report_date, files: int
 
 def read_snapshots(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """All dated snapshots of ``name`` with their ``report_date``."""
-    from pyspark.sql import types as T
     full = T.StructType(list(schema.fields) + [T.StructField("report_date", T.DateType(), True)])
     base = f"{root.rstrip('/')}/{name}"
     if not _exists(spark, base):

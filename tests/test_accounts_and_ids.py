@@ -1,5 +1,7 @@
 """Totals by permanent repository id, and stargazers who did nothing else."""
 
+import random
+
 from startide.operators import ingest
 
 
@@ -27,3 +29,15 @@ def test_one_off_accounts(spark):
         ("8", "PushEvent", "mixed", "b/y")]]
     got = {tuple(r) for r in ingest.one_off_stargazers(parsed(spark, lines)).collect()}
     assert got == {("a/x", 3, 2), ("b/y", 2, 0)}
+
+
+def test_related_repositories_equal_brute_force_in_any_blocks(spark):
+    rng = random.Random(4)
+    fans = {f"r/{i}": {f"u{rng.randrange(12)}" for _ in range(rng.randrange(1, 9))} | {"stars-all"} for i in range(25)}
+    event = '{"id":"1","type":"WatchEvent","actor":{"login":"%s"},"repo":{"name":"%s"}}'
+    lines = parsed(spark, [event % (who, repo) for repo, found in fans.items() for who in sorted(found)] * 2)
+    want = set()
+    for repo, own in fans.items():
+        near = sorted((-len(own & x) / len(own | x), other) for other, x in fans.items() if other != repo and len(own & x) > 1)
+        want |= {(repo, i + 1, other, len(own & fans[other]), -s) for i, (s, other) in enumerate(near[:10])}
+    assert want == {tuple(r) for r in ingest.related_repos(lines).collect()} == {tuple(r) for r in ingest.related_repos(lines, block=4).collect()}
