@@ -1,9 +1,16 @@
 """A language model of hashed features: class-factored maximum entropy over words.
 
-A word's probability is that of its class given the words before it, times the word's share
-of its class. The classes' softmax sums weights of three features, each hashed to a row of one
-table: the previous word, the one before that (skipping one), and both together. Words are
-classed by their last two bytes, so unseen words have a class as well.
+A word's probability is that of its class, times that of its group within the class, times the
+word's share of its group. The first two are softmaxes that sum the weights of three features:
+the previous word, the two previous words, and the previous word with the one three places back
+(skipping one). So every feature holds the previous word, and all text that follows a word can
+be dealt to one task, which owns those features' weights: it fits them by gradient steps with
+exact expectations, and scores the same tokens. The number of tasks, and with it that of the
+weights, grows with the text. What follows a very common word is divided further, by the words
+before it.
+
+Texts are known by their 64-bit hash, so equal texts score alike and are read once a batch. A null
+text is an end alone, as is an empty one.
 """
 
 from __future__ import annotations
@@ -14,21 +21,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startide.llm.columns import documents, fold, saved, whole_text
 
-CLASSES = 32  # the last is the end of the text
-ROWS = 1 << 14  # of the hashed feature table
+CLASSES = 64  # the last is the end of the text; each has as many groups of words
+END = (CLASSES - 1) * CLASSES
 COMMON = 1e-6  # words with this share of all tokens are known to every task: a million at most
+SHARE = 1_000_000  # tokens that one task fits at once, about
 CHUNK = 1 << 12  # tokens scored at once, in the processor's cache
-BLOCK = 500  # texts whose features are held at once
-PARTS = 64  # the table's parts, which are summed apart
-
-
-def _blocks(texts: pa.Array) -> list[pa.Array]:
-    return [texts.slice(start, BLOCK) for start in range(0, max(1, len(texts)), BLOCK)]
+BLOCK = 1000  # texts whose features are held at once
+ROUNDS = 2  # gradient steps
+MIX = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0xD6E8FEB86659FD93  # odd, so that it has an inverse
+HALF = np.uint64(32)
+EVENTS = {"text": np.uint16, "first": np.uint32, "pair": np.uint32, "skip": np.uint32, "group": np.uint16}
 
 
 def _lower_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -38,162 +46,219 @@ def _lower_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return pc.fill_null(pc.list_value_length(words), 0).to_numpy().astype(np.int64), words.flatten()
 
 
-def word_class(words: pa.Array) -> np.ndarray:
-    """Each word's class, from its last two bytes."""
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    mixed = numbers * MIX
+    return (mixed ^ (mixed >> HALF)) * MIX
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word: a polynomial of its bytes, from running sums over all of them."""
     if not len(words):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(words.buffers()[2], np.uint8).astype(np.int64)
-    last, before = data[ends[1:] - 1], np.where(np.diff(ends) > 1, data[ends[1:] - 2], 0)
-    return (last * 31 + before) % (CLASSES - 1)
+    data = np.frombuffer(words.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    ends -= ends[0]
+    powers, inverse = np.full((2, len(data) + 1), [[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64)
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_mix(np.arange(1, 257, dtype=np.uint64))[data] * powers[:-1], out=sums[1:])
+    return _mix((sums[ends[1:]] - sums[ends[:-1]]) * inverse[ends[:-1]])
+
+
+def word_groups(hashes: np.ndarray) -> np.ndarray:
+    """Each word's group; the groups of one class follow each other."""
+    return ((hashes >> HALF) % np.uint64(END)).astype(np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, class, n) over all texts; the empty word stands for the end of a text."""
+    """(word, group, n) over all texts; the empty word stands for the end of a text."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _lower_words(batch.column(0))[1].value_counts()
             distinct = pa.concat_arrays([found.field("values"), pa.array([""])])
             n = np.append(found.field("counts").to_numpy(), batch.num_rows)
-            classes = np.append(word_class(found.field("values")), CLASSES - 1)
-            yield pa.RecordBatch.from_arrays([distinct, pa.array(classes), pa.array(n)], ["word", "class", "n"])
+            groups = np.append(word_groups(word_hashes(found.field("values"))), END)
+            yield pa.RecordBatch.from_arrays([distinct, pa.array(groups), pa.array(n)], ["word", "group", "n"])
 
-    return docs.select(whole_text()).mapInArrow(count, "word string, class long, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+    return docs.select(whole_text()).mapInArrow(count, "word string, group long, n long").groupBy("word", "group").agg(F.sum("n").alias("n"))
 
 
 @dataclass
-class Model:
-    """Common words with their counts, each class's tokens and distinct words, and the feature table."""
+class Vocabulary:
+    """Common words with their counts, and each group's tokens and distinct words."""
 
     words: pa.Array
     counts: np.ndarray
-    class_tokens: np.ndarray
-    class_words: np.ndarray
-    weights: np.ndarray
-
-    def contexts(self, sizes: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, ends of texts included: its common word (or -1), its class and its features' rows."""
-        ends = np.cumsum(sizes + 1) - 1
-        place = np.ones(len(words) + len(sizes), bool)
-        place[ends] = False
-        common, classes = np.full(len(place), -1), np.full(len(place), CLASSES - 1)
-        common[place] = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
-        classes[place] = word_class(words)
-        # Rare words are told apart by class only.
-        code = np.where(common >= 0, common + CLASSES, classes)
-        previous = np.roll(code, 1)
-        skipped = np.roll(code, 2)
-        starts = ends - sizes
-        previous[starts] = skipped[starts] = skipped[np.minimum(starts + 1, ends)] = -1
-        features = np.stack([previous * 3, skipped * 3 + 1, (previous * 1_000_003 + skipped) * 3 + 2])
-        hashed = features.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)
-        return common, classes, hashed.astype(np.int64)
-
-    def odds(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each class's odds for each token, and their sum, which makes them a softmax."""
-        odds = self.weights.take(features[0], axis=0)
-        odds += self.weights.take(features[1], axis=0)
-        odds += self.weights.take(features[2], axis=0)
-        np.exp(odds, out=odds)
-        return odds, odds @ np.ones(CLASSES, np.float32)
-
-
-def _gradient(docs: DataFrame, model: Model) -> np.ndarray:
-    """How to move the weights: seen less expected classes at each feature, over their sum.
-
-    What the model expects is drawn from its softmax, one class for each token. Every task
-    sums over its own texts, and the parts of the table are then summed apart.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, rng = np.zeros((2, ROWS * CLASSES), np.int64), np.random.default_rng(5)
-        below = np.triu(np.ones((CLASSES, CLASSES), np.float32))  # times odds: running sums
-        for texts in (block for batch in batches for block in _blocks(batch.column(0))):
-            _, classes, features = shared.value.contexts(*_lower_words(texts))
-            drawn = np.zeros_like(classes)
-            for start in range(0, len(classes), CHUNK):
-                odds, total = shared.value.odds(features[:, start:start + CHUNK])
-                passed = odds @ below < (rng.random(len(total), np.float32) * total)[:, None]
-                drawn[start:start + CHUNK] = np.minimum(passed.astype(np.float32) @ np.ones(CLASSES, np.float32), CLASSES - 1)
-            for rows in features:
-                for sums, found in zip(both, (classes, drawn)):
-                    sums += np.bincount(rows * CLASSES + found, minlength=len(sums))
-        parts = both.reshape(2, PARTS, -1).transpose(1, 0, 2).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS)), pa.array([p.tobytes() for p in parts])], ["part", "sums"])
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s.as_py(), np.float32).astype(np.float64) for s in table.column("sums"))
-        return pa.table({"part": [key[0].as_py()], "sums": [total.astype(np.float32).tobytes()]})
-
-    sums = docs.mapInArrow(gather, "part long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary")
-    found = np.zeros((PARTS, 2, ROWS * CLASSES // PARTS), np.float32)
-    for row in sums.collect():
-        found[row.part] = np.frombuffer(row.sums, np.float32).reshape(2, -1)
-    seen, expected = (found[:, i].reshape(ROWS, CLASSES) for i in range(2))
-    return (seen - expected) / (seen + expected + 2)
-
-
-def learn(docs: DataFrame, counts: DataFrame, rounds: int = 2) -> Model:
-    """Train on all texts: each round passes over them once and updates the whole table."""
-    by_class = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    tokens, distinct = (np.array([by_class[c][k] if c in by_class else 0 for c in range(CLASSES)]) for k in ("n", "words"))
-    common = counts.where((F.col("n") >= COMMON * int(tokens.sum())) & (F.col("word") != "")).orderBy("word").toArrow()
-    model = Model(common["word"].combine_chunks().cast(pa.string()), common["n"].to_numpy(), tokens, distinct,
-                  np.tile(np.log((tokens + 1) / (tokens + 1).sum()) / 3, (ROWS, 1)).astype(np.float32))
-    for _ in range(rounds):
-        model.weights = model.weights + _gradient(docs.select(whole_text()), model) * np.float32(2 / 3)  # three features share each step
-    return model
-
+    tokens: np.ndarray
+    distinct: np.ndarray
 
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Log10 probability of every text, with one end: (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    groups = {r.group: r for r in counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
+    tokens, distinct = (np.array([groups[g][k] if g in groups else 0 for g in range(CLASSES**2)]) for k in ("n", "words"))
+    common = counts.where((F.col("n") >= COMMON * int(tokens.sum())) & (F.col("word") != "")).orderBy("word").toArrow()
+    return Vocabulary(common["word"].combine_chunks().cast(pa.string()), common["n"].to_numpy(), tokens, distinct)
+
+
+def contexts(sizes: np.ndarray, words: pa.Array, known: Vocabulary, tasks: int) -> tuple[np.ndarray, ...]:
+    """For each token, ends of texts included: its group, and hashes of its three features."""
+    ends = np.cumsum(sizes + 1) - 1
+    place = np.ones(len(words) + len(sizes), bool)
+    place[ends] = False
+    hashes, groups = np.zeros(len(place), np.uint64), np.full(len(place), END)
+    hashes[place] = word_hashes(words)
+    groups[place] = word_groups(hashes[place])
+    # A common word's followers are divided into this many parts.
+    parts = np.append(np.ceil(known.counts * (4 * tasks / max(1, known.tokens.sum()))), 1).astype(np.uint64)
+    spread = np.ones(len(place), np.uint64)
+    spread[place] = parts[pc.fill_null(pc.index_in(words, value_set=known.words), -1).to_numpy()]
+    position = np.arange(len(place)) - np.repeat(ends - sizes, sizes + 1)
+    one, two, three = (np.where(position >= k, np.roll(hashes, k), np.uint64(0)) for k in (1, 2, 3))
+    second = _mix(two + three % np.where(position >= 2, np.roll(spread, 2), np.uint64(1)))
+    first = _mix(one + second % np.where(position >= 1, np.roll(spread, 1), np.uint64(1)))
+    return groups, first, _mix(first ^ two), _mix(_mix(first) ^ three)
+
+
+def _deal(docs: DataFrame, known: Vocabulary, tasks: int) -> DataFrame:
+    """Each batch's tokens, one row for each task that gets some of them; ``docs`` has key, text and train."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(start, BLOCK) for b in batches for start in range(0, b.num_rows, BLOCK)):
+            keys, which, copy = np.unique(batch["key"].to_numpy(), return_index=True, return_inverse=True)
+            learnt = np.bincount(copy, batch["train"].to_numpy(zero_copy_only=False))  # copies to learn from
+            sizes, words = _lower_words(batch["text"].take(pa.array(which)))
+            groups, first, pair, skip = contexts(sizes, words, shared.value, tasks)
+            order = np.argsort(first)
+            task = ((first[order] >> HALF) * np.uint64(tasks) >> HALF).astype(np.int64)
+            columns = [x[order] for x in (np.repeat(np.arange(len(keys)), sizes + 1), first, pair, skip, groups)]
+            cuts = np.flatnonzero(np.diff(task, prepend=-1, append=-1))
+            rows = []
+            for start, end in zip(cuts, cuts[1:]):
+                part = [x[start:end] for x in columns]
+                texts, part[0] = np.unique(part[0], return_inverse=True)
+                rows.append([int(task[start]), keys[texts].tobytes(), learnt[texts].astype(np.float32).tobytes(),
+                             *(x.astype(kind).tobytes() for x, kind in zip(part, EVENTS.values()))])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["task", "keys", "learnt", *EVENTS])
+
+    return docs.mapInArrow(deal, "task long, keys binary, learnt binary, " + ", ".join(f"{c} binary" for c in EVENTS))
+
+
+def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, kind: np.ndarray, learnt: np.ndarray) -> np.ndarray:
+    """Fit the weights of hashed features, and return the log probability of each outcome.
+
+    ``base[kind]`` are the outcomes' log odds without features; ``learnt`` says how often a token
+    counts in fitting. A feature needs two of these to have weights. Each step moves a weight by
+    what was seen less what the softmax expects, over their sum.
+    """
+    size, rows, count = 1 << max(22, int(4 * len(outcome)).bit_length()), [], 1
+    for i, feature in enumerate(features):
+        slot = (_mix(feature.astype(np.uint64) + np.uint64(i)) >> HALF).astype(np.int64) & (size - 1)
+        often = np.bincount(slot, learnt, size) >= 2
+        number = np.where(often, np.cumsum(often) + count - 1, 0).astype(np.int32)
+        count += int(often.sum())
+        rows.append(number[slot])
+    weights = np.zeros((count, base.shape[1]), np.float32)
+
+    def odds(part) -> np.ndarray:
+        found = base[kind[part]]
+        for row in rows:
+            found += weights.take(row[part], axis=0)
+        np.exp(found, out=found)
+        found /= found.sum(1, keepdims=True)
+        return found
+
+    training = np.flatnonzero(learnt)
+    seen = np.zeros_like(weights)
+    for row in rows:
+        seen += np.bincount(row[training].astype(np.int64) * base.shape[1] + outcome[training], learnt[training],
+                            seen.size).reshape(seen.shape).astype(np.float32)
+    for _ in range(ROUNDS):
+        expected = np.zeros_like(weights)
+        for start in range(0, len(training), CHUNK):
+            part = training[start:start + CHUNK]
+            share = odds(part) * learnt[part, None]
+            for row in rows:
+                own = row[part]
+                order = np.argsort(own)
+                order = order[np.searchsorted(own[order], 1):]  # row 0 has no weights
+                if len(order):
+                    firsts = np.flatnonzero(np.diff(own[order], prepend=0))
+                    expected[own[order[firsts]]] += np.add.reduceat(share[order], firsts, axis=0)
+        step = (seen - expected) / (seen + expected + 1)
+        step[0] = 0
+        weights += step
+    parts = (slice(start, start + CHUNK) for start in range(0, len(outcome), CHUNK))
+    return np.concatenate([np.log(odds(p)[np.arange(len(outcome[p])), outcome[p]]) for p in parts])
+
+
+def _score_task(table: pa.Table, tokens: np.ndarray) -> pa.Table:
+    """Fit the features of one task's tokens; each text's part of the log10 probability, and its tokens here."""
+    read = {c: [np.frombuffer(x.as_py(), kind) for x in table[c]] for c, kind in (EVENTS | {"keys": np.int64, "learnt": np.float32}).items()}
+    offsets = np.cumsum([0, *map(len, read["keys"])])
+    text = np.concatenate([x + offset for x, offset in zip(read["text"], offsets)])
+    first, pair, skip, group, keys, learnt = (np.concatenate(read[c]) for c in ("first", "pair", "skip", "group", "keys", "learnt"))
+    kind, outcome = np.divmod(group.astype(np.int64), CLASSES)
+    odds = np.log(tokens.reshape(CLASSES, CLASSES) + np.float32(1)).astype(np.float32)
+    odds[-1, 1:] = -np.inf  # the end is alone in its class
+    classes = np.log(np.exp(odds).sum(1))[None]
+    found = fitted([first, pair, skip], kind, classes, np.zeros_like(kind), learnt[text])
+    within = [x.astype(np.uint64) * np.uint64(CLASSES) + kind.astype(np.uint64) for x in (first, pair, skip)]
+    found += fitted(within, outcome, odds, kind, learnt[text])
+    return pa.table({"key": keys, "part": np.bincount(text, found / np.log(10), len(keys)), "n": np.bincount(text, minlength=len(keys))})
+
+
+def score(docs: DataFrame, train: Column) -> DataFrame:
+    """Log10 probability of every text, learning from those where ``train`` holds.
+
+    Returns (doc_id, n_tokens, n_known, train_tokens, base_score, score), an end counting as a token.
     ``base_score`` is that of the words' smoothed frequencies alone. Counts of common words are
-    at hand in every task; those of rare words are joined. A null text is an end alone.
+    at hand in every task; those of rare words are joined.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    total, distinct = int(model.class_tokens.sum()), int(model.class_words.sum())
-
-    @F.arrow_udf("struct<tokens: long, known: long, counts: double, classes: double, rare: array<string>>")
-    def scored(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scored_block(block) for block in _blocks(texts)])
-
-    def scored_block(texts: pa.Array) -> pa.Array:
-        model = shared.value
+    docs = docs.select("doc_id", F.xxhash64(whole_text()).alias("key"), whole_text().alias("text"), train.alias("train"))
+    counts = saved(count_words(docs.where("train")))
+    known = vocabulary(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    total, distinct = int(known.tokens.sum()), int(known.distinct.sum())
+
+    @F.arrow_udf("struct<tokens: long, known: long, counts: double, groups: double, rare: array<string>>")
+    def counted(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([counted_block(texts.slice(start, BLOCK)) for start in range(0, max(1, len(texts)), BLOCK)])
+
+    def counted_block(texts: pa.Array) -> pa.Array:
+        known = shared.value
         sizes, words = _lower_words(texts)
-        common, classes, features = model.contexts(sizes, words)
-        each = -np.log10(model.class_tokens + model.class_words + 1.0)[classes]
-        for start in range(0, len(classes), CHUNK):
-            odds, total_odds = model.odds(features[:, start:start + CHUNK])
-            each[start:start + CHUNK] += np.log10(odds[np.arange(len(odds)), classes[start:start + CHUNK]] / total_odds)
-        ends = np.cumsum(sizes + 1) - 1
-        known = common >= 0
-        known[ends] = model.class_tokens[-1] > 0
-        seen = np.append(model.counts, 0)[common]
-        seen[ends] = model.class_tokens[-1]
-        first, word_ends = ends - sizes, np.delete(common, ends)
-        rare = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[word_ends < 0], minlength=len(sizes))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), words.filter(pa.array(word_ends < 0)))
-        sums = [np.add.reduceat(x, first) if len(first) else x[:0] for x in (known.astype(np.int64), np.log10(seen + 1.0), each)]
-        return pa.StructArray.from_arrays([pa.array(sizes + 1, pa.int64()), *map(pa.array, sums), lists],
-                                          ["tokens", "known", "counts", "classes", "rare"])
-
-    rows = saved(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(whole_text()).alias("s")))
+        common = pc.fill_null(pc.index_in(words, value_set=known.words), -1).to_numpy()
+        text, rare = np.repeat(np.arange(len(sizes)), sizes), common < 0
+        in_group = np.log10(known.tokens + known.distinct + 1.0)
+        ends = int(known.tokens[END])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(text[rare], minlength=len(sizes)))), pa.int32()),
+                                         words.filter(pa.array(rare)))
+        return pa.StructArray.from_arrays(
+            [pa.array(sizes + 1, pa.int64()), pa.array(np.bincount(text[~rare], minlength=len(sizes)) + (ends > 0), pa.int64()),
+             pa.array(np.bincount(text, np.log10(np.append(known.counts, 0)[common] + 1.0), len(sizes)) + np.log10(ends + 1)),
+             pa.array(np.bincount(text, in_group[word_groups(word_hashes(words))], len(sizes)) + in_group[END]), lists],
+            ["tokens", "known", "counts", "groups", "rare"])
+
+    rows = saved(docs.select("doc_id", "key", F.monotonically_increasing_id().alias("row"), counted("text").alias("s")))
     rare = (rows.select("row", F.explode("s.rare").alias("word")).join(counts, "word").groupBy("row")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("counts")))
+    tasks = 1 + rows.agg(F.sum("s.tokens")).first()[0] // SHARE if not rows.isEmpty() else 1
+    parts = (_deal(docs.select("key", "text", "train"), known, tasks).groupBy("task")
+             .applyInArrow(lambda table: _score_task(table, shared.value.tokens), "key long, part double, n long"))
+    # Copies in several batches were each scored whole.
+    context = parts.groupBy("key").agg((F.sum("part") / F.sum("n")).alias("each"))
     found = F.col("s.counts") + F.coalesce(rare["counts"], F.lit(0.0))
-    return rows.join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").join(context, "key").select(
         "doc_id", F.col("s.tokens").alias("n_tokens"), (F.col("s.known") + F.coalesce(rare["known"], F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (found - F.col("s.tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (found + F.col("s.classes")).alias("score"))
+        (found - F.col("s.groups") + F.col("each") * F.col("s.tokens")).alias("score"))
 
 
 def held_out_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likelihood, by a model that never saw a seventh of them (``held_out``)."""
     docs, held_out = documents(spark, tables_dir), fold(7) == 2
-    seen = docs.where(~held_out)
-    counts = saved(count_words(seen))
-    found = score(docs.withColumn("doc_id", F.struct("doc_id", held_out.alias("held_out"))), learn(seen, counts), counts)
+    found = score(docs.withColumn("doc_id", F.struct("doc_id", held_out.alias("held_out"))), ~F.col("doc_id.held_out"))
     return found.select("doc_id.*", *found.columns[1:])

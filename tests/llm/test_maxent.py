@@ -1,9 +1,10 @@
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from startide.llm import maxent
 from startide.llm.columns import fold
@@ -15,12 +16,12 @@ def tokens(text):
 
 def test_base_scores_equal_brute_force_and_contexts_help(docs, monkeypatch):
     monkeypatch.setattr(maxent, "COMMON", 1e-4)  # so that the small corpus has rare words too
+    monkeypatch.setattr(maxent, "SHARE", 5000)  # and several tasks
     seen = docs.where(fold(7) != 2)
-    counts = maxent.count_words(seen).cache()
     count = Counter(t for r in seen.collect() for t in tokens(r.text))
-    assert {r.word: r.n for r in counts.collect()} == count
+    assert {r.word: r.n for r in maxent.count_words(seen).collect()} == count
     total, distinct = sum(count.values()), len(count)
-    found = maxent.score(docs, maxent.learn(seen, counts), counts).collect()
+    found = maxent.score(docs, fold(7) != 2).collect()
     text = {r.doc_id: r.text for r in docs.where("doc_id IS NOT NULL").collect()}
     assert len(found) == docs.count()
     for r in found:
@@ -30,23 +31,79 @@ def test_base_scores_equal_brute_force_and_contexts_help(docs, monkeypatch):
             assert math.isclose(r.base_score, sum(math.log10((count[t] + 1) / (total + distinct + 1)) for t in own), rel_tol=1e-9)
             assert -math.inf < r.score < 0
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
+    again = maxent.score(docs.repartition(7), fold(7) != 2).collect()  # dealt otherwise, with copies in several batches
+    want = {r.doc_id: r.score for r in found if r.doc_id is not None}
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-4) for r in again if r.doc_id is not None)
 
 
-def test_first_tokens_share_a_probability_of_one(spark):
-    rows = spark.createDataFrame([(i, "ab ac ab ad ab b") for i in range(9)], "doc_id long, text string")
-    counts = maxent.count_words(rows).cache()
-    model = maxent.learn(rows, counts)
-    words = pa.array(["ab", "ac", "ad", "b"])
-    _, _, features = model.contexts(np.array([0]), words[:0])
-    odds, total = model.odds(features)
-    odds = odds[0] / total[0]
-    share = {r.word: (r.n + 1) / (model.class_tokens[r["class"]] + model.class_words[r["class"]] + 1) * odds[r["class"]]
-             for r in counts.collect()}
-    assert abs(odds.sum() - 1) < 1e-5 and set(share) == {"", *words.to_pylist()} and 0 < sum(share.values()) <= 1
+def softmax(weights, features, base):
+    odds = [math.exp(b + sum(weights[f][k] for f in features)) for k, b in enumerate(base)]
+    return [o / sum(odds) for o in odds]
+
+
+def brute_fit(events, bases):
+    """Log probability of each event (features, kind, outcome, learnt) after the same gradient steps, one by one."""
+    often = Counter(f for features, _, _, learnt in events for f in features if learnt)
+    events = [([f for f in features if often[f] > 1], *rest) for features, *rest in events]
+    weights = defaultdict(lambda: [0.0] * maxent.CLASSES)
+    for _ in range(maxent.ROUNDS):
+        seen, expected = (defaultdict(lambda: [0.0] * maxent.CLASSES) for _ in range(2))
+        for features, kind, outcome, learnt in events:
+            share = softmax(weights, features, bases[kind])
+            for f in features if learnt else ():
+                seen[f][outcome] += 1
+                expected[f] = [e + s for e, s in zip(expected[f], share)]
+        for f in seen:
+            weights[f] = [w + (s - e) / (s + e + 1) for w, s, e in zip(weights[f], seen[f], expected[f])]
+    return [math.log10(softmax(weights, features, bases[kind])[outcome]) for features, kind, outcome, _ in events]
+
+
+def test_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "COMMON", 1)  # no word is common, so no context is divided
+    texts = ["the cat sat on the mat", "the cat sat on the hat", "The dog sat on the mat", "a dog and a cat", "", None, "a dog and a bird sat"] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    learnt = [i % 5 != 3 for i in range(len(texts))]
+    count = Counter(t for text, use in zip(texts, learnt) if use for t in tokens(text))
+    words = sorted(count.keys() | {t for text in texts for t in tokens(text)} - {""})
+    group = dict(zip(words, maxent.word_groups(maxent.word_hashes(pa.array(words))).tolist())) | {"": maxent.END}
+    size, kinds = Counter(), Counter()
+    for word, n in count.items():
+        size[group[word]] += n
+        kinds[group[word]] += 1
+    within = [[math.log(size[c * maxent.CLASSES + g] + 1) for g in range(maxent.CLASSES)] for c in range(maxent.CLASSES)]
+    within[-1][1:] = [-math.inf] * (maxent.CLASSES - 1)
+    classes = [math.log(sum(map(math.exp, row))) for row in within]
+    first, second, place = [], [], []
+    for i, text in enumerate(texts):
+        own = ["", "", "", *tokens(text)]
+        for three, two, one, word in zip(own, own[1:], own[2:], own[3:]):
+            c, g = divmod(group[word], maxent.CLASSES)
+            features = [(1, one), (2, one, two), (3, one, three)]
+            first.append((features, 0, c, learnt[i]))
+            second.append(([(*f, c) for f in features], c, g, learnt[i]))
+            place.append((i, math.log10((count[word] + 1) / (size[group[word]] + kinds[group[word]] + 1))))
+    want = Counter()
+    for (i, share), x, y in zip(place, brute_fit(first, [classes]), brute_fit(second, within)):
+        want[i] += share + x + y
+    got = {r.doc_id: r.score for r in maxent.score(rows, F.col("doc_id") % 5 != 3).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[i], want[i], rel_tol=1e-4) for i in want)
+
+
+def test_held_out_texts_score_better_with_more_text_to_learn_from(spark):
+    rng = random.Random(5)
+    follow = {f"w{i}": [f"w{rng.randrange(40)}" for _ in range(3)] for i in range(40)}
+    texts = []
+    for _ in range(220):
+        words = ["w0"]
+        while len(words) < 50:
+            words.append(rng.choice(follow[words[-1]]))
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [maxent.score(rows, F.col("doc_id") < most).where("doc_id >= 200").agg(F.sum("score"), F.sum("base_score")).first()
+              for most in (20, 200)]
+    assert scores[1][0] > scores[0][0] > scores[0][1]
 
 
 def test_nothing_to_learn(docs, no_docs):
-    counts = maxent.count_words(no_docs)
-    model = maxent.learn(no_docs, counts)
-    assert {r.n_known for r in maxent.score(docs, model, counts).collect()} == {0}
-    assert maxent.score(no_docs, model, counts).count() == 0
+    assert {r.n_known for r in maxent.score(docs, F.lit(False)).collect()} == {0}
+    assert maxent.score(no_docs, F.lit(True)).count() == 0
