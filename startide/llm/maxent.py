@@ -29,7 +29,7 @@ from startide.llm.columns import documents, fold, saved, whole_text
 CLASSES = 64  # the last is the end of the text; each has as many groups of words
 END = (CLASSES - 1) * CLASSES
 COMMON = 1e-6  # words with this share of all tokens are known to every task: a million at most
-SHARE = 1_000_000  # tokens that one task fits at once, about
+SHARE = 500_000  # tokens that one task fits at once, about
 CHUNK = 1 << 12  # tokens scored at once, in the processor's cache
 BLOCK = 1000  # texts whose features are held at once
 ROUNDS = 2  # gradient steps
@@ -110,7 +110,7 @@ def contexts(sizes: np.ndarray, words: pa.Array, known: Vocabulary, tasks: int)
     hashes[place] = word_hashes(words)
     groups[place] = word_groups(hashes[place])
     # A common word's followers are divided into this many parts.
-    parts = np.append(np.ceil(known.counts * (4 * tasks / max(1, known.tokens.sum()))), 1).astype(np.uint64)
+    parts = np.append(np.ceil(known.counts * (2 * tasks / max(1, known.tokens.sum()))), 1).astype(np.uint64)
     spread = np.ones(len(place), np.uint64)
     spread[place] = parts[pc.fill_null(pc.index_in(words, value_set=known.words), -1).to_numpy()]
     position = np.arange(len(place)) - np.repeat(ends - sizes, sizes + 1)
@@ -152,7 +152,7 @@ def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, ki
     counts in fitting. A feature needs two of these to have weights. Each step moves a weight by
     what was seen less what the softmax expects, over their sum.
     """
-    size, rows, count = 1 << max(22, int(4 * len(outcome)).bit_length()), [], 1
+    size, rows, count = 1 << max(16, int(4 * len(outcome)).bit_length()), [], 1
     for i, feature in enumerate(features):
         slot = (_mix(feature.astype(np.uint64) + np.uint64(i)) >> HALF).astype(np.int64) & (size - 1)
         often = np.bincount(slot, learnt, size) >= 2
@@ -166,14 +166,13 @@ def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, ki
         for row in rows:
             found += weights.take(row[part], axis=0)
         np.exp(found, out=found)
-        found /= found.sum(1, keepdims=True)
+        found /= found @ np.ones((found.shape[1], 1), np.float32)
         return found
 
     training = np.flatnonzero(learnt)
     seen = np.zeros_like(weights)
     for row in rows:
-        seen += np.bincount(row[training].astype(np.int64) * base.shape[1] + outcome[training], learnt[training],
-                            seen.size).reshape(seen.shape).astype(np.float32)
+        np.add.at(seen.reshape(-1), row[training].astype(np.int64) * base.shape[1] + outcome[training], learnt[training].astype(np.float32))
     for _ in range(ROUNDS):
         expected = np.zeros_like(weights)
         for start in range(0, len(training), CHUNK):
@@ -181,14 +180,17 @@ def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, ki
             share = odds(part) * learnt[part, None]
             for row in rows:
                 own = row[part]
-                order = np.argsort(own)
-                order = order[np.searchsorted(own[order], 1):]  # row 0 has no weights
+                order = np.flatnonzero(own)  # row 0 has no weights
+                order = order[np.argsort(own[order])]
                 if len(order):
                     firsts = np.flatnonzero(np.diff(own[order], prepend=0))
                     expected[own[order[firsts]]] += np.add.reduceat(share[order], firsts, axis=0)
-        step = (seen - expected) / (seen + expected + 1)
-        step[0] = 0
-        weights += step
+        total = seen + expected
+        total += 1
+        np.subtract(seen, expected, out=expected)
+        expected /= total
+        expected[0] = 0
+        weights += expected
     parts = (slice(start, start + CHUNK) for start in range(0, len(outcome), CHUNK))
     return np.concatenate([np.log(odds(p)[np.arange(len(outcome[p])), outcome[p]]) for p in parts])
 
@@ -199,6 +201,8 @@ def _score_task(table: pa.Table, tokens: np.ndarray) -> pa.Table:
     offsets = np.cumsum([0, *map(len, read["keys"])])
     text = np.concatenate([x + offset for x, offset in zip(read["text"], offsets)])
     first, pair, skip, group, keys, learnt = (np.concatenate(read[c]) for c in ("first", "pair", "skip", "group", "keys", "learnt"))
+    order = np.argsort(first.astype(np.uint64) << HALF | pair)  # equal features together, so that their weights stay in the cache
+    text, first, pair, skip, group = (x[order] for x in (text, first, pair, skip, group))
     kind, outcome = np.divmod(group.astype(np.int64), CLASSES)
     odds = np.log(tokens.reshape(CLASSES, CLASSES) + np.float32(1)).astype(np.float32)
     odds[-1, 1:] = -np.inf  # the end is alone in its class
