@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -107,3 +108,33 @@ def test_held_out_texts_score_better_with_more_text_to_learn_from(spark):
 def test_nothing_to_learn(docs, no_docs):
     assert {r.n_known for r in maxent.score(docs, F.lit(False)).collect()} == {0}
     assert maxent.score(no_docs, F.lit(True)).count() == 0
+
+
+def test_tasks_send_each_other_few_bytes_for_a_token(spark):
+    rng = random.Random(7)
+    # Made-up texts of 3,000 words, some far more common than others.
+    texts = [" ".join(f"w{int(3000 * rng.random() ** 3)}" for _ in range(300)) for _ in range(1000)]
+    rows = spark.createDataFrame([(i, text, True) for i, text in enumerate(texts)], "key long, text string, train boolean").coalesce(1)
+    counts = maxent.shortened(maxent.count_words(rows), 5)
+    known = spark.sparkContext.broadcast(maxent.vocabulary(counts))
+    dealt = maxent._deal(rows, known, 20, 2).toArrow()
+    sent = sum(len(part) for name in ("texts", "events", "rare") for row in dealt[name].to_pylist() for part in row or ())
+    assert len(dealt) == 20 and sent < 10 * 301 * len(texts)
+    (text, *_), row = maxent.unpacked(maxent.EVENTS, dealt["events"])
+    assert len(text) == 301 * len(texts) and (np.bincount(text) == 301).all() and len(set(row)) == 20
+
+
+def test_packed_columns_come_back():
+    rng = np.random.default_rng(1)
+    columns = [rng.integers(0, 1 << 62, 500).astype(np.uint64), rng.integers(-5, 5, 500)]
+    rows = pa.chunked_array([pa.array([maxent.packed(maxent.COUNTS, *(x[:200] for x in columns)), None,
+                                       maxent.packed(maxent.COUNTS, *(x[200:] for x in columns))])])
+    found, row = maxent.unpacked(maxent.COUNTS, rows)
+    assert all((x == y).all() for x, y in zip(found, columns)) and np.bincount(row).tolist() == [200, 0, 300]
+
+
+def test_sums_of_rows_with_equal_keys():
+    keys = np.repeat(np.arange(40), np.arange(1, 41))
+    rows = np.random.default_rng(2).integers(0, 9, (len(keys), 3)).astype(np.float32)
+    found, sums = maxent._sums(keys, rows)
+    assert found.tolist() == list(range(40)) and all((sums[k] == rows[keys == k].sum(0)).all() for k in range(40))
