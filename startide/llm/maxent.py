@@ -271,8 +271,8 @@ def _sums(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, kind: np.ndarray, learnt: np.ndarray) -> np.ndarray:
     """Fit the weights of hashed features, and return the log probability of each outcome.
 
-    ``base[kind]`` are the outcomes' log odds without features; ``learnt`` says how often a token
-    counts in fitting. A feature needs two of these to have weights. Each step moves a weight by
+    ``base[kind]`` are the outcomes' log odds without features, and a feature's tokens are all of one
+    kind; ``learnt`` says how often a token counts in fitting. A feature needs two of these to have weights. Each step moves a weight by
     what was seen less what the softmax expects, over their sum. Tokens with the same weights and
     kind have the same softmax, which is computed once.
     """
@@ -308,11 +308,12 @@ def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, ki
 
     training = np.flatnonzero(often)
     # Without weights yet, a softmax is that of its kind alone.
-    met = np.zeros((count, len(base)), np.float32)
+    own_kind, met = np.zeros(count, np.int64), np.zeros(count, np.float32)
     for row in rows:
-        np.add.at(met.reshape(-1), row.astype(np.int64) * len(base) + kind, often)
-    expected = met @ (np.exp(base) / np.exp(base).sum(1, keepdims=True))
-    del met
+        own_kind[row] = kind
+        np.add.at(met, row, often)
+    expected = (np.exp(base) / np.exp(base).sum(1, keepdims=True)).take(own_kind, axis=0)
+    expected *= met[:, None]
     for step in range(ROUNDS):
         for start in range(0, len(training) if step else 0, CHUNK):
             part = training[start:start + CHUNK]
@@ -323,13 +324,11 @@ def fitted(features: list[np.ndarray], outcome: np.ndarray, base: np.ndarray, ki
                 order = order[np.argsort(own[order])]
                 own, sums = _sums(own[order], share.take(order, axis=0))
                 expected[own] += sums
-        total = seen + expected
-        total += 1
-        np.subtract(seen, expected, out=expected)
-        expected /= total
-        expected[0] = 0
-        weights += expected
+        for start in range(1, count, CHUNK):
+            had, due = seen[start:start + CHUNK], expected[start:start + CHUNK]
+            weights[start:start + CHUNK] += (had - due) / (had + due + 1)
         expected[:] = 0
+    del seen, expected
     order = np.argsort(which)
     ends, found = np.searchsorted(which[order], np.arange(0, len(one) + CHUNK, CHUNK)), np.empty(len(which), np.float32)
     for i, (start, end) in enumerate(zip(ends, ends[1:])):
@@ -411,7 +410,7 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(known)
     total, distinct = int(known.tokens.sum()), int(known.distinct.sum())
     tasks = 1 + (sizes[0] or 0) // SHARE
-    shards = min(tasks, 1 + distinct // SHARE)
+    shards = min(tasks, 1 + 4 * distinct // SHARE)
     dealt = _deal(docs.select("key", "text", "train"), shared, tasks, shards).union(_deal_counts(counts, shards))
     texts = (dealt.groupBy("task").applyInArrow(lambda table: _score_task(table, shared.value.tokens),
                                                 "block long, texts array<binary>, parts array<binary>, found array<binary>")
